@@ -24,42 +24,57 @@ def rank_of_quantile(n: Column, percent_num: int, percent_den: int = 100) -> Col
     return F.greatest(pos, F.lit(1).cast("bigint"))
 
 
-def values_at_ranks(
-    df: DataFrame,
+def values_at_ranks_from_counts(
+    hist: DataFrame,
     keys: Sequence[str],
     value: str,
+    count: str,
     ranks: dict[str, Callable[[Column], Column]],
     count_name: str = "n",
 ) -> DataFrame:
-    """Per group of ``keys``: the row count and, for each name in ``ranks``, the value
-    at position ``ranks[name](n)`` of the ascending order of non-null ``value``.
-
-    Null key values form their own group. Rows with a null value are ignored.
-    """
+    """Per group of ``keys`` in a histogram of (value, count) rows: the total count
+    and, for each name in ``ranks``, the value at position ``ranks[name](n)`` of
+    the ascending order (null when the group is empty)."""
     keys = list(keys)
-    hist = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
     by_group = Window.partitionBy(*keys)
     running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.select(
+    walked = hist.select(
         *keys,
         value,
-        F.sum("_c").over(running).alias("_cum"),
-        F.sum("_c").over(by_group).alias("_n"),
+        F.col(count).alias("_c"),
+        F.sum(count).over(running).alias("_cum"),
+        F.sum(count).over(by_group).alias("_n"),
     )
     n = F.col("_n")
-    return hist.groupBy(*keys).agg(
-        F.first(n).alias(count_name),
+    return walked.groupBy(*keys).agg(
+        F.first(n).cast("bigint").alias(count_name),
         *[
-            F.min(F.when(F.col("_cum") >= fn(n), F.col(value))).alias(name)
+            F.min(F.when((F.col("_c") > 0) & (F.col("_cum") >= fn(n)), F.col(value))).alias(name)
             for name, fn in ranks.items()
         ],
     )
 
 
+def values_at_ranks(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: dict[str, Callable[[Column], Column]],
+    count_name: str = "n",
+) -> DataFrame:
+    """Per group of ``keys``: the row count and, for each name in ``ranks``, the value
+    at position ``ranks[name](n)`` of the ascending order of non-null ``value``.
+
+    Null key values form their own group. Rows with a null value are ignored.
+    """
+    hist = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("_count"))
+    )
+    return values_at_ranks_from_counts(hist, keys, value, "_count", ranks, count_name)
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str, start: int = 1) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in the total order ``order``.
 
