@@ -154,13 +154,24 @@ LATEST_COLUMNS = GOLD_PASSTHROUGH[:4] + ["landed_at"] + GOLD_PASSTHROUGH[4:] + [
 ]
 
 
+# Columns that break remaining ties between candidates, so that the winner is
+# the same whatever the order rows arrive in (rows tied on all of them carry
+# the same gold values).
+TIE_BREAK = [
+    "oracle_id", "name", "mana_cost", "cmc", "type_line", "oracle_text", "rarity",
+    "released_at", "set_code", "set_name", "power", "toughness",
+]
+
+
 def _recency(prefix: str = "") -> Column:
-    """Sort key of a candidate: latest dump, then arrival, then price, then lowest file."""
+    """Sort key of a candidate: latest dump, then arrival, then price, then lowest file,
+    then the remaining columns (greatest first, nulls lowest)."""
     return F.struct(
         F.col(prefix + "dumped_at"),
         F.col(prefix + "landed_at"),
         F.col(prefix + "price_usd"),
         (-F.col(prefix + "file_id")).alias("neg_file_id"),
+        *[F.col(prefix + c) for c in TIE_BREAK],
     )
 
 
@@ -232,7 +243,11 @@ gold AS (
 LATEST_CTE = GOLD_ROWS_CTE + """,
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY dumped_at DESC, landed_at DESC,
-                                                      price_usd DESC, file_id ASC) AS rn
+                                                      price_usd DESC, file_id ASC,
+           oracle_id DESC NULLS LAST, name DESC NULLS LAST, mana_cost DESC NULLS LAST,
+           cmc DESC NULLS LAST, type_line DESC NULLS LAST, oracle_text DESC NULLS LAST,
+           rarity DESC NULLS LAST, released_at DESC NULLS LAST, set_code DESC NULLS LAST,
+           set_name DESC NULLS LAST, power DESC NULLS LAST, toughness DESC NULLS LAST) AS rn
   FROM gold
 ),
 dumps AS (SELECT id, count(DISTINCT file_id) AS n_dumps FROM gold GROUP BY id),
@@ -248,7 +263,8 @@ latest AS (
 HISTORY_CTE = GOLD_ROWS_CTE + """,
 hranked AS (
   SELECT id, dumped_at, oracle_id, CAST(price_usd AS DOUBLE) AS price_usd,
-         row_number() OVER (PARTITION BY id, dumped_at ORDER BY landed_at DESC, price_usd DESC) AS rn,
+         row_number() OVER (PARTITION BY id, dumped_at
+                            ORDER BY landed_at DESC, price_usd DESC, oracle_id DESC NULLS LAST) AS rn,
          count(*) OVER (PARTITION BY id, dumped_at) AS n_rows
   FROM gold
 ),

@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.cleaning import iso_date, utc_date
 from .gold import GOLD_ROWS_CTE
@@ -53,7 +54,7 @@ def lookup_by_name(lookups: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc_lower(names: pd.Series) -> pd.Series:
     """Unicode NFC form, then default lower case (Spark has no normalisation form built in)."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower())

@@ -21,7 +21,7 @@ def price_history(gold_with_landed: DataFrame) -> DataFrame:
     return gold_with_landed.groupBy("id", "dumped_at").agg(
         F.max_by(
             F.struct(F.col("oracle_id"), F.col("price_usd").cast("double").alias("price_usd")),
-            F.struct("landed_at", "price_usd"),
+            F.struct("landed_at", "price_usd", "oracle_id"),
         ).alias("w"),
         F.count(F.lit(1)).alias("n_rows"),
     ).select("id", "dumped_at", "w.oracle_id", "w.price_usd", "n_rows")
