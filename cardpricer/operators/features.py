@@ -83,6 +83,23 @@ def feature_vectors(latest: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def select_features(df: DataFrame, feature_names: list[str] = FEATURES, target: str = "price_usd") -> DataFrame:
+    """The configured features and the target, in order; a missing column is an error."""
+    missing = [c for c in [*feature_names, target] if c not in df.columns]
+    if missing:
+        raise ValueError(f"columns not found: {missing}")
+    return df.select(*feature_names, target)
+
+
+def select_available_features(df: DataFrame, feature_names: list[str] = FEATURES, required: tuple[str, ...] = ("rarity",)) -> DataFrame:
+    """The configured features present in ``df``, in configured order; absent ones are
+    skipped, except the ``required`` ones, whose absence is an error."""
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"required columns not found: {missing}")
+    return df.select(*[c for c in feature_names if c in df.columns])
+
+
 def fit_scaler(vectors: DataFrame, train_only: bool = True) -> tuple[list[float], list[float]]:
     """Means and population deviations of each feature position (training rows by default)."""
     rows = vectors.where(~F.col("is_test")) if train_only else vectors

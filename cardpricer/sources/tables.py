@@ -26,3 +26,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_card_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Read the raw dump rows with the fixed raw schema (no inference)."""
     return spark.read.schema(RAW_DUMP_SCHEMA).parquet(table_path(folder, "card_dump"))
+
+
+def read_cards(spark: SparkSession, path: str, json_lines: bool = False, schema=RAW_DUMP_SCHEMA) -> DataFrame:
+    """Read a card table by its suffix: Parquet for ``.parquet``, otherwise JSON records.
+
+    JSON files hold one array of records each (as bulk dumps do), or one record
+    per line with ``json_lines``. JSON is read with the given schema (the raw
+    dump schema by default), never inferred; Parquet keeps its own schema.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return (
+        spark.read.schema(schema)
+        .option("multiLine", not json_lines)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .json(path)
+    )

@@ -106,3 +106,30 @@ def test_store_rewrites_one_model_and_missing_model_raises(spark, vectors):
     assert attribution.load_attributions(spark, store, "probe").count() == shap.count()
     with pytest.raises(FileNotFoundError):
         attribution.load_attributions(spark, store, "xgboost")
+
+
+def test_feature_selection_rules(spark):
+    df = spark.createDataFrame([(1.0, "rare", 2.0)], "cmc double, rarity string, price_usd double")
+    with pytest.raises(ValueError, match="power_num"):
+        features.select_features(df)
+    assert features.select_features(df, ["cmc", "rarity"]).columns == ["cmc", "rarity", "price_usd"]
+    assert features.select_available_features(df).columns == ["cmc", "rarity"]
+    with pytest.raises(ValueError, match="rarity"):
+        features.select_available_features(df.drop("rarity"))
+
+
+def test_read_cards_by_suffix(spark, small_dir):
+    from cardpricer.sources.json_dump import TIMESTAMP_FORMAT
+    from cardpricer.sources.tables import read_card_dump, read_cards
+
+    raw = read_card_dump(spark, small_dir)
+    assert read_cards(spark, f"{small_dir}/card_dump.parquet").count() == raw.count()
+    from cardpricer.sources.json_dump import to_json_text
+
+    out = run_dir(spark, "test_suffix")
+    raw.write.option("timestampFormat", TIMESTAMP_FORMAT).json(f"{out}/lines.json")
+    assert read_cards(spark, f"{out}/lines.json", json_lines=True).exceptAll(raw).count() == 0
+    array = to_json_text(raw).agg(F.concat(F.lit("["), F.concat_ws(",\n", F.collect_list("json")), F.lit("]")).alias("value"))
+    array.write.text(f"{out}/dump.json")
+    back = read_cards(spark, f"{out}/dump.json")
+    assert back.count() == raw.count() and back.exceptAll(raw).count() == 0
