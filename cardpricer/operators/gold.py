@@ -203,17 +203,29 @@ def latest_state(candidates: DataFrame, columns: list[str] = LATEST_COLUMNS) ->
     )
 
 
+def _recency(prefix: str = "") -> Column:
+    """The candidate order of ``_newest_first`` as one comparable struct (greatest wins)."""
+    return F.struct(
+        F.col(prefix + "dumped_at"),
+        F.col(prefix + "landed_at"),
+        F.col(prefix + "price_usd"),
+        (-F.col(prefix + "file_id")).alias("neg_file_id"),
+        *[F.col(prefix + c) for c in TIE_BREAK],
+    )
+
+
 def merge_state(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert incoming state into stored state by id.
 
     The newer row wins and file sets are unioned, so merging is associative,
     commutative and idempotent: batches in any order, or repeated, give the
-    same table, and an older row never replaces a newer one.
+    same table, and an older row never replaces a newer one. Each side holds
+    one row per id, so the aggregate sees at most two rows per id.
     """
     both = stored.unionByName(incoming)
-    best = _first_per_id(both, _newest_first("row."), F.collect_list("file_ids"))
-    return best.select(
-        "id", "row", F.array_sort(F.array_distinct(F.flatten("_files"))).alias("file_ids")
+    return both.groupBy("id").agg(
+        F.max_by(F.col("row"), _recency("row.")).alias("row"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("file_ids")))).alias("file_ids"),
     )
 
 
