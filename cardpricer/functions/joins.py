@@ -1,0 +1,20 @@
+"""Broadcasting only what is proven small.
+
+A table derived from labels (rarity codes, per-rarity bounds) is small for
+any sane input, but dirty data could hold many distinct labels. These tables
+are counted first -- they are already aggregated, so the count is cheap --
+and broadcast only under a row limit; above it the join falls back to a
+shuffle join chosen by Spark.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

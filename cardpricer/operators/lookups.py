@@ -116,14 +116,17 @@ def hit_rate_daily(lookups: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def price_intervals(gold_with_landed: DataFrame) -> DataFrame:
+def price_intervals(gold_with_landed: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Per printing, the price known from each dump time until the next dump time.
 
     Rows are first reduced to one per (printing, dump time) -- at most one per
     dump file -- and ``until`` is the next dump time of the printing (null for
-    the newest).
+    the newest). With ``ids``, only those printings are kept (a semi-join).
+    Rows are shuffled once, by printing: the per-dump aggregate and the window
+    both run on that partitioning.
     """
-    per_dump = gold_with_landed.groupBy("id", "dumped_at").agg(
+    rows = gold_with_landed if ids is None else gold_with_landed.join(ids, "id", "left_semi")
+    per_dump = rows.repartition("id").groupBy("id", "dumped_at").agg(
         F.max_by(F.col("price_usd"), F.struct("landed_at", "price_usd")).alias("price_usd")
     )
     w = Window.partitionBy("id").orderBy("dumped_at")
@@ -133,52 +136,43 @@ def price_intervals(gold_with_landed: DataFrame) -> DataFrame:
 def prices_at_request(lookups: DataFrame, raw: DataFrame, gold_with_landed: DataFrame) -> DataFrame:
     """Each request with its matched printing's price as known at request time (an as-of join).
 
-    The as-of join is two equi-joins, so no request is compared with all of a
-    printing's dumps:
-
-    * closed intervals are spread over the UTC days they cover and joined on
-      (printing, request day), so a request meets only the one or two
-      intervals of its day, and a much-requested printing spreads over days;
-    * the open, newest interval of each printing is one row per printing and
-      is joined on the printing alone.
-
-    A request falls in exactly one of the two (or before the first dump).
+    The as-of join is an equi-join on (printing, UTC day): every price
+    interval is spread over the days it covers -- the newest, open interval
+    up to the last request day, a scalar subquery -- so a request meets only
+    the one or two intervals of its day, and a much-requested printing is
+    spread over days instead of landing in one task. No request is compared
+    with all of its printing's dumps. Only requested printings' dumps are
+    turned into intervals.
     """
     resolved = resolve_names(lookups, raw).select(
         "request_id", "match_id", "requested_at", utc_date("requested_at").alias("_day")
     )
-    intervals = price_intervals(gold_with_landed)
-    closed = intervals.where(F.col("until").isNotNull()).select(
+    last_day = lookups.select(F.max(utc_date("requested_at"))).scalar()
+    requested = resolved.where(F.col("match_id").isNotNull()).select(F.col("match_id").alias("id")).distinct()
+    intervals = price_intervals(gold_with_landed, requested)
+    start = utc_date("dumped_at")
+    end = F.when(F.col("until").isNotNull(), utc_date("until")).otherwise(F.greatest(start, last_day))
+    spread = intervals.select(
         F.col("id").alias("_id"),
         F.col("dumped_at").alias("_from"),
         F.col("until").alias("_until"),
         F.col("price_usd").alias("_price"),
-        F.explode(F.sequence(utc_date("dumped_at"), utc_date("until"))).alias("_day"),
+        F.explode(F.sequence(start, end)).alias("_iday"),
     )
-    newest = intervals.where(F.col("until").isNull()).select(
-        F.col("id").alias("_nid"),
-        F.col("dumped_at").alias("_nfrom"),
-        F.col("price_usd").alias("_nprice"),
-    )
-    in_closed = resolved.join(
-        closed,
-        (resolved["match_id"] == closed["_id"])
-        & (resolved["_day"] == closed["_day"])
-        & (closed["_from"] <= resolved["requested_at"])
-        & (resolved["requested_at"] < closed["_until"]),
-        "left",
-    ).select("request_id", "match_id", "requested_at", resolved["_day"], "_price", "_from")
-    with_newest = in_closed.join(
-        newest,
-        (in_closed["match_id"] == newest["_nid"]) & (newest["_nfrom"] <= in_closed["requested_at"]),
+    joined = resolved.join(
+        spread,
+        (resolved["match_id"] == spread["_id"])
+        & (resolved["_day"] == spread["_iday"])
+        & (spread["_from"] <= resolved["requested_at"])
+        & (spread["_until"].isNull() | (resolved["requested_at"] < spread["_until"])),
         "left",
     )
-    return with_newest.select(
+    return joined.select(
         "request_id",
         "match_id",
         "requested_at",
-        F.coalesce("_nprice", "_price").alias("price_usd"),
-        F.coalesce("_nfrom", "_from").alias("price_dumped_at"),
+        F.col("_price").alias("price_usd"),
+        F.col("_from").alias("price_dumped_at"),
     )
 
 

@@ -12,13 +12,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import iso_date, log1p_price, utc_date
+from ..functions.joins import broadcast_if_small
 from ..functions.ranking import rank_of_quantile, values_at_ranks
 from .gold import HISTORY_CTE, LATEST_CTE
 
 
 def price_history(gold_with_landed: DataFrame) -> DataFrame:
-    """One row per (printing, dump time): the latest-arrived row's price, widened to double."""
-    return gold_with_landed.groupBy("id", "dumped_at").agg(
+    """One row per (printing, dump time): the latest-arrived row's price, widened to double.
+
+    Rows are shuffled once, by printing; the per-dump aggregate and the
+    per-printing windows of the trend jobs then need no further shuffle.
+    Repeated rows per (printing, dump) are few, so a map-side partial
+    aggregate would save little.
+    """
+    return gold_with_landed.repartition("id").groupBy("id", "dumped_at").agg(
         F.max_by(
             F.struct(F.col("oracle_id"), F.col("price_usd").cast("double").alias("price_usd")),
             F.struct("landed_at", "price_usd", "oracle_id"),
@@ -150,8 +157,8 @@ def filter_outliers(latest: DataFrame, lower_pct: int = 1, upper_pct: int = 99)
     """Keep printings priced between their rarity's lower and upper percentile (inclusive).
 
     Percentiles are exact: the value at position ``ceil(q * n)`` of the group.
-    The per-rarity bounds table is tiny (one row per rarity text) and is
-    broadcast back to the rows.
+    The per-rarity bounds table (one row per rarity text) is broadcast back to
+    the rows when its size check allows.
     """
     priced = latest.select("id", "rarity", F.col("price_usd").cast("double").alias("price_usd"))
     bounds = values_at_ranks(
@@ -163,7 +170,7 @@ def filter_outliers(latest: DataFrame, lower_pct: int = 1, upper_pct: int = 99)
             "upper_usd": lambda n: rank_of_quantile(n, upper_pct),
         },
     ).select(F.col("rarity").alias("_rarity"), "lower_usd", "upper_usd")
-    joined = priced.join(F.broadcast(bounds), F.col("rarity").eqNullSafe(F.col("_rarity")))
+    joined = priced.join(broadcast_if_small(bounds), F.col("rarity").eqNullSafe(F.col("_rarity")))
     return joined.where(
         (F.col("price_usd") >= F.col("lower_usd")) & (F.col("price_usd") <= F.col("upper_usd"))
     ).select("id", "rarity", "price_usd", "lower_usd", "upper_usd")
