@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import iso_date, log1p_price, utc_date
 from ..functions.joins import broadcast_if_small
 from ..functions.ranking import rank_of_quantile, values_at_ranks
-from .gold import HISTORY_CTE, LATEST_CTE
+from .gold import GOLD_ROWS_CTE, HISTORY_CTE, LATEST_CTE
 
 
 def price_history(gold_with_landed: DataFrame) -> DataFrame:
@@ -221,6 +221,37 @@ def card_rollup(latest: DataFrame) -> DataFrame:
     )
 
 
+def release_price_curve(gold_with_landed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Price level by weeks since a set's release, per set type.
+
+    Each printing's price per dump (as in ``price_history``) is placed at its
+    set's age in whole weeks on the dump's UTC day (negative before release).
+    One row per (set type, week): observations, sets seen, mean and median
+    price. Printings of sets missing from the catalogue are left out.
+    """
+    per_dump = gold_with_landed.repartition("id").groupBy("id", "dumped_at").agg(
+        F.max_by(
+            F.struct("set_code", F.col("price_usd").cast("double").alias("price_usd")),
+            F.struct("landed_at", "price_usd", "oracle_id"),
+        ).alias("w")
+    ).select("dumped_at", "w.set_code", "w.price_usd")
+    catalogue = broadcast_if_small(sets.select("set_code", "set_type", F.col("released_at").alias("_released")))
+    aged = per_dump.join(catalogue, "set_code").select(
+        "set_type",
+        "set_code",
+        "price_usd",
+        F.floor(F.datediff(utc_date("dumped_at"), F.col("_released")) / 7).cast("int").alias("weeks_since_release"),
+    )
+    keys = ["set_type", "weeks_since_release"]
+    stats = aged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        F.count_distinct("set_code").alias("n_sets"),
+        F.avg("price_usd").alias("mean_usd"),
+    )
+    medians = values_at_ranks(aged, keys, "price_usd", {"median_usd": _median_rank}).drop("n")
+    return stats.join(medians, keys).select(*keys, "n_obs", "n_sets", "mean_usd", "median_usd")
+
+
 # Checks in SQL of the same results, over the tables as views of their names.
 
 PRICE_HISTORY_SQL = "WITH " + HISTORY_CTE + "\nSELECT * FROM history"
@@ -316,3 +347,22 @@ SELECT oracle_id, arg_min(name, id) AS name, count(*) AS n_printings,
 FROM latest WHERE oracle_id IS NOT NULL
 GROUP BY oracle_id
 """
+
+RELEASE_CURVE_SQL = "WITH " + GOLD_ROWS_CTE + """,
+r AS (
+  SELECT id, dumped_at, set_code, CAST(price_usd AS DOUBLE) AS price_usd,
+         row_number() OVER (PARTITION BY id, dumped_at
+                            ORDER BY landed_at DESC, price_usd DESC, oracle_id DESC NULLS LAST) AS rn
+  FROM gold
+),
+aged AS (
+  SELECT s.set_type, r.set_code, r.price_usd,
+         CAST(floor(date_diff('day', s.released_at, CAST(r.dumped_at AT TIME ZONE 'UTC' AS DATE)) / 7) AS INTEGER)
+           AS weeks_since_release
+  FROM r JOIN card_sets s ON s.set_code = r.set_code
+  WHERE rn = 1
+)
+SELECT set_type, weeks_since_release, count(*) AS n_obs, count(DISTINCT set_code) AS n_sets,
+       avg(price_usd) AS mean_usd, quantile_disc(price_usd, 0.5) AS median_usd
+FROM aged GROUP BY set_type, weeks_since_release
+"""

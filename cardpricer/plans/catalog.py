@@ -117,3 +117,8 @@ def price_band_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def oracle_card_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return prices.card_rollup(latest_printings(spark, folder))
+
+
+def set_release_price_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median price by weeks since release, per set type."""
+    return prices.release_price_curve(gold_candidates(spark, folder), read_table(spark, folder, "card_sets"))
