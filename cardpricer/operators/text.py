@@ -63,10 +63,13 @@ def build_vocabulary(tokens: DataFrame) -> DataFrame:
     """Markers (ids 0-3, count 0), domain terms (ids 4-38) and then corpus tokens by
     descending count, then code-point order, from id 39."""
     spark = tokens.sparkSession
+    # Token counts feed the fixed ids, the corpus ids and their numbering:
+    # materialise them once rather than re-tokenising the corpus per use.
     counts = (
         tokens.select(F.explode("tokens").alias("token"))
         .groupBy("token")
         .agg(F.count(F.lit(1)).alias("count"))
+        .checkpoint()
     )
     fixed = spark.createDataFrame(
         [(m, i) for i, m in enumerate(MARKERS)]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.cleaning import log1p_price
 from ..operators import text
 from .catalog import latest_printings
 
@@ -17,9 +19,14 @@ def corpus_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_fixed_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens are computed once and checkpointed; the vocabulary and the
+    encodings both read them."""
     latest = latest_printings(spark, folder)
-    vocab = text.build_vocabulary(text.tokenize_rows(latest)).checkpoint()
-    return text.encode_with_target(latest, vocab, 128)
+    tokens = latest.select(
+        "id", text.tokenize(F.col("oracle_text")).alias("tokens"), log1p_price("price_usd").alias("target")
+    ).checkpoint()
+    vocab = text.build_vocabulary(tokens)
+    return text.encode(tokens, vocab, 128).join(tokens.select("id", "target"), "id")
 
 
 def truncation_report(spark: SparkSession, folder: str) -> DataFrame:
