@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.joins import broadcast_if_small
 from ..schema import FEATURES
+from ..session import shared_dir
 from .gold import LATEST_CTE
 
 SPLIT_SEED = 42
@@ -26,14 +27,17 @@ def rarity_text() -> Column:
 def fit_rarity_codes(latest: DataFrame) -> DataFrame:
     """One row per distinct rarity text: its 0-based rank in code-point order, and its count.
 
-    The ranking window runs over the aggregated distinct labels only.
+    The ranking window runs over the aggregated distinct labels only. Fitting
+    is eager, like any estimator's fit: the small code table is checkpointed,
+    so encoding and its size check do not recompute the input.
     """
+    shared_dir(latest.sparkSession)
     counts = latest.groupBy(rarity_text().alias("rarity")).agg(F.count(F.lit(1)).alias("n"))
     return counts.select(
         "rarity",
         (F.row_number().over(Window.orderBy("rarity")) - 1).cast("int").alias("code"),
         "n",
-    )
+    ).checkpoint()
 
 
 def encode_rarity(df: DataFrame, codes: DataFrame, strict: bool = True) -> DataFrame:

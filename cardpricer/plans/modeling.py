@@ -11,7 +11,9 @@ from .catalog import latest_printings
 
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_printings(spark, folder)
+    """The latest priced row per printing, materialised once: code fitting,
+    vectors and scoring all read it."""
+    return latest_printings(spark, folder).checkpoint()
 
 
 def rarity_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +67,7 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "ridge_model")
     linear.save_model(linear.fit_ridge(v), codes, path)
     model, saved_codes = linear.load_model(spark, path)
-    return linear.score_latest(model, saved_codes, _latest(spark, folder))
+    return linear.score_latest(model, saved_codes, latest)
 
 
 def mean_price_baseline(spark: SparkSession, folder: str) -> DataFrame:
