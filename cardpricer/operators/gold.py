@@ -136,12 +136,12 @@ def write_gold(raw: DataFrame, out_dir: str, as_of: str = DEFAULT_AS_OF) -> Data
     """
     spark = raw.sparkSession
     gold_path = f"{out_dir}/gold"
-    gold_rows(raw, as_of).write.mode("overwrite").parquet(gold_path)
-    quarantined_rows(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    gold_rows(raw, as_of).write.mode("errorifexists").parquet(gold_path)
+    quarantined_rows(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     written = spark.read.parquet(gold_path)
     rows = gold_profile(written).collect()  # one row per column: bounded by the schema
     text = profile_markdown(rows)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(
         f"{out_dir}/gold_profile.md"
     )
     return written.select(*GOLD_COLUMNS)

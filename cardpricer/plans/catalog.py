@@ -35,7 +35,7 @@ def gold_etl(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dump rows the gold job drops, with reasons, as their own table."""
     out = run_dir(spark, "quarantine")
-    gold.quarantined_rows(read_card_dump(spark, folder)).write.mode("overwrite").parquet(out)
+    gold.quarantined_rows(read_card_dump(spark, folder)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -109,7 +109,7 @@ def importance_report(spark: SparkSession, folder: str) -> DataFrame:
     ranked = attribution.importance(stored)
     report = attribution.importance_report(spark, ranked).checkpoint()
     text = attribution.report_markdown(report.collect())  # at most ten rows per model
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(
         f"{store}_report.md"
     )
     return report

@@ -1,42 +1,59 @@
 """A versioned Parquet store of the latest priced row of every printing.
 
-Each merge writes a complete new version folder and only then a small commit
-marker, so readers always see a whole version: a job that dies mid-write
-leaves an uncommitted folder that no reader looks at, and re-running the
-merge for the same version number rewrites that folder. Merging is
-idempotent (see ``merge_state``), so replaying a batch after a failure cannot
-change the result.
+Each merge writes a complete new version into a folder of its own and only
+then a small commit marker naming that folder, so readers always see a whole
+version. Nothing is ever overwritten or deleted:
+
+* a job that dies mid-write leaves an uncommitted folder that no reader
+  looks at; the retry writes a fresh folder;
+* merging a version that is already committed (a replayed micro-batch) is a
+  no-op, and the merge itself is idempotent (see ``merge_state``), so a
+  replay cannot change the result.
+
+Old versions stay readable until their owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.gold import latest_state, merge_state, state_to_table
 
-
-def _version_dir(store: str, version: int) -> str:
-    return f"{store}/v{version:010d}"
+_MARK_SCHEMA = "version long, path string"
 
 
-def committed_version(spark: SparkSession, store: str) -> int | None:
-    """The newest committed version number, or None for an empty store."""
+def _markers(spark: SparkSession, store: str) -> DataFrame | None:
     try:
-        marks = spark.read.schema("version long").json(f"{store}/_commits/*")
-        row = marks.agg(F.max("version").alias("v")).first()
+        return spark.read.schema(_MARK_SCHEMA).json(f"{store}/_commits/*")
     except AnalysisException:
         return None
-    return None if row is None or row["v"] is None else int(row["v"])
+
+
+def committed(spark: SparkSession, store: str) -> tuple[int, str] | None:
+    """The newest committed (version, folder), or None for an empty store."""
+    marks = _markers(spark, store)
+    if marks is None:
+        return None
+    row = marks.agg(F.max_by(F.struct("version", "path"), F.struct("version", "path")).alias("m")).first()
+    if row is None or row["m"] is None:
+        return None
+    return int(row["m"]["version"]), row["m"]["path"]
+
+
+def committed_version(spark: SparkSession, store: str) -> int | None:
+    """The newest committed version number, or None for an empty store."""
+    found = committed(spark, store)
+    return None if found is None else found[0]
 
 
 def read_state(spark: SparkSession, store: str) -> DataFrame | None:
     """The committed merge state (``id, row, file_ids``), or None when empty."""
-    version = committed_version(spark, store)
-    if version is None:
-        return None
-    return spark.read.parquet(_version_dir(store, version))
+    found = committed(spark, store)
+    return None if found is None else spark.read.parquet(found[1])
 
 
 def read_table(spark: SparkSession, store: str) -> DataFrame:
@@ -50,20 +67,21 @@ def read_table(spark: SparkSession, store: str) -> DataFrame:
 def merge_batch(spark: SparkSession, store: str, candidates: DataFrame, version: int | None = None) -> int:
     """Merge gold candidates (gold rows with ``landed_at``) into the store by id.
 
-    Writes version ``version`` (default: the next one) and commits it. Returns
-    the committed version number.
+    Commits version ``version`` (default: the next one) and returns it. A
+    version that is already committed is left as it is.
     """
-    current = committed_version(spark, store)
+    found = committed(spark, store)
+    current = None if found is None else found[0]
     target = version if version is not None else (0 if current is None else current + 1)
+    if current is not None and target <= current:
+        return current
     if current is not None and target > current + 1:
         raise ValueError(f"version {target} would skip versions after {current}")
     incoming = latest_state(candidates)
-    if target > 0:
-        merged = merge_state(spark.read.parquet(_version_dir(store, target - 1)), incoming)
-    else:
-        merged = incoming
-    merged.write.mode("overwrite").parquet(_version_dir(store, target))
-    spark.createDataFrame([(target,)], "version long").coalesce(1).write.mode("overwrite").json(
-        f"{store}/_commits/{target:010d}"
+    merged = incoming if found is None else merge_state(spark.read.parquet(found[1]), incoming)
+    folder = f"{store}/v{target:010d}-{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").parquet(folder)
+    spark.createDataFrame([(target, folder)], _MARK_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+        f"{store}/_commits/{target:010d}-{uuid.uuid4().hex}"
     )
     return target

@@ -6,10 +6,10 @@ margin) on ``dumped_at`` keeps each week's running sum and count in the state
 store as long as rows for it may still land, then lets Spark drop it.
 
 Every micro-batch emits the groups it changed with their current totals
-(update mode). ``foreachBatch`` writes them as a changelog partition named by
-the micro-batch id, overwriting that partition on a replay, and the index is
-the newest changelog entry of each group, so replays and restarts neither
-lose nor double count rows.
+(update mode). ``foreachBatch`` appends them as a changelog partition named by
+the micro-batch id; a replayed micro-batch appends identical rows under the
+same id. The index is the newest changelog entry of each group, so replays and
+restarts neither lose nor double count rows, and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -66,11 +66,12 @@ def start_weekly_index(
     grouped = weekly_index(stream.withWatermark("dumped_at", f"{late_days + 1} days"))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
+        # appended, never overwritten: a replayed micro-batch appends the same
+        # rows again under the same batch id, which the reader collapses
         (
             _finish(batch)
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy("batch_id")
             .parquet(out_dir)
         )
