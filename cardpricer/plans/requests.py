@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import evaluation, lookups
 from ..sources.tables import read_card_dump, read_table
-from .catalog import gold_candidates, latest_printings
+from .catalog import gold_candidates, latest_printings, price_history
 
 
 def lookup_by_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +74,8 @@ def weekly_error_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def prediction_sanity_report(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.prediction_sanity(_valuations(spark, folder), read_card_dump(spark, folder))
+
+
+def price_forecast_eval(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged estimates against the price at the next dump after scoring."""
+    return evaluation.forecast_errors(_valuations(spark, folder), price_history(spark, folder))
