@@ -88,3 +88,15 @@ def log1p_price(price) -> Column:
     """``ln(1 + price)`` in double precision; null at or below -1."""
     p = _col(price).cast("double")
     return F.when(p > -1, F.log1p(p))
+
+
+# Width in days of the time buckets used to turn as-of joins into equi-joins.
+# A price span is copied into every bucket it overlaps and a lookup meets only
+# the spans of its own bucket: wide enough that spans are copied few times,
+# narrow enough that a bucket holds few spans of one printing.
+TIME_BUCKET_DAYS = 28
+
+
+def time_bucket(ts, days: int = TIME_BUCKET_DAYS) -> Column:
+    """Index of the ``days``-wide UTC time bucket holding a timestamp."""
+    return F.floor(F.unix_date(utc_date(ts)) / F.lit(days)).cast("int")

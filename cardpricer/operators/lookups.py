@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.cleaning import iso_date, utc_date
+from ..functions.cleaning import iso_date, time_bucket, utc_date
 from .gold import GOLD_ROWS_CTE
 
 # Every Unicode white space character: tab, line breaks, space separators
@@ -136,33 +136,33 @@ def price_intervals(gold_with_landed: DataFrame, ids: DataFrame | None = None) -
 def prices_at_request(lookups: DataFrame, raw: DataFrame, gold_with_landed: DataFrame) -> DataFrame:
     """Each request with its matched printing's price as known at request time (an as-of join).
 
-    The as-of join is an equi-join on (printing, UTC day): every price
-    interval is spread over the days it covers -- the newest, open interval
-    up to the last request day, a scalar subquery -- so a request meets only
-    the one or two intervals of its day, and a much-requested printing is
-    spread over days instead of landing in one task. No request is compared
-    with all of its printing's dumps. Only requested printings' dumps are
-    turned into intervals.
+    The as-of join is an equi-join on (printing, time bucket): every price
+    interval is copied into the 28-day buckets it overlaps -- the newest, open
+    interval up to the last request's bucket, a scalar subquery -- so a
+    request meets only the few intervals of its own bucket, and a
+    much-requested printing is spread over buckets instead of landing in one
+    task. No request is compared with all of its printing's dumps. Only
+    requested printings' dumps are turned into intervals.
     """
     resolved = resolve_names(lookups, raw).select(
-        "request_id", "match_id", "requested_at", utc_date("requested_at").alias("_day")
+        "request_id", "match_id", "requested_at", time_bucket("requested_at").alias("_bucket")
     )
-    last_day = lookups.select(F.max(utc_date("requested_at"))).scalar()
+    last_bucket = lookups.select(F.max(time_bucket("requested_at"))).scalar()
     requested = resolved.where(F.col("match_id").isNotNull()).select(F.col("match_id").alias("id")).distinct()
     intervals = price_intervals(gold_with_landed, requested)
-    start = utc_date("dumped_at")
-    end = F.when(F.col("until").isNotNull(), utc_date("until")).otherwise(F.greatest(start, last_day))
+    start = time_bucket("dumped_at")
+    end = F.when(F.col("until").isNotNull(), time_bucket("until")).otherwise(F.greatest(start, last_bucket))
     spread = intervals.select(
         F.col("id").alias("_id"),
         F.col("dumped_at").alias("_from"),
         F.col("until").alias("_until"),
         F.col("price_usd").alias("_price"),
-        F.explode(F.sequence(start, end)).alias("_iday"),
+        F.explode(F.sequence(start, end)).alias("_ibucket"),
     )
     joined = resolved.join(
         spread,
         (resolved["match_id"] == spread["_id"])
-        & (resolved["_day"] == spread["_iday"])
+        & (resolved["_bucket"] == spread["_ibucket"])
         & (spread["_from"] <= resolved["requested_at"])
         & (spread["_until"].isNull() | (resolved["requested_at"] < spread["_until"])),
         "left",
