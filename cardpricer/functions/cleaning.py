@@ -51,9 +51,15 @@ def stat_to_int(stat) -> Column:
 
 
 def devotion(mana_cost, color: str) -> Column:
-    """Occurrences of the literal, case-sensitive ``{color}`` symbol; 0 for null."""
-    symbol = "\\{" + color + "\\}"
-    return F.coalesce(F.regexp_count(_col(mana_cost), F.lit(symbol)), F.lit(0)).cast("int")
+    """Occurrences of the literal, case-sensitive ``{color}`` symbol; 0 for null.
+
+    Counted as the length lost by removing the symbol, divided by its length:
+    plain string functions, no regular expression per row.
+    """
+    c = _col(mana_cost)
+    symbol = "{" + color + "}"
+    removed = F.length(c) - F.length(F.replace(c, F.lit(symbol), F.lit("")))
+    return F.coalesce((removed / F.lit(len(symbol))).cast("int"), F.lit(0))
 
 
 def iso_date(text) -> Column:
