@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import (
@@ -163,43 +163,17 @@ TIE_BREAK = [
 ]
 
 
-def _newest_first(prefix: str = "") -> list[Column]:
-    """Candidate order, best first: latest dump, then arrival, then price, then lowest
-    file, then the remaining columns (greatest first, nulls last)."""
-    return [
-        F.col(prefix + "dumped_at").desc(),
-        F.col(prefix + "landed_at").desc(),
-        F.col(prefix + "price_usd").desc(),
-        F.col(prefix + "file_id").asc(),
-        *[F.col(prefix + c).desc_nulls_last() for c in TIE_BREAK],
-    ]
-
-
-def _first_per_id(df: DataFrame, order: list[Column], files: Column) -> DataFrame:
-    """Keep the best row of each id and the union of its dump files.
-
-    A window partitioned by id sorts each printing's rows once; at most one
-    row per dump file exists per printing, so no window partition grows with
-    the data, and the printing's rows are shuffled once, by id.
-    """
-    by_id = Window.partitionBy("id")
-    ranked = df.select(
-        "*",
-        F.row_number().over(by_id.orderBy(*order)).alias("_rank"),
-        files.over(by_id).alias("_files"),
-    )
-    return ranked.where(F.col("_rank") == 1)
-
-
 def latest_state(candidates: DataFrame, columns: list[str] = LATEST_COLUMNS) -> DataFrame:
     """Reduce gold candidates (with ``landed_at``) to the mergeable per-printing state.
 
     State rows are ``(id, row, file_ids)``: the winning candidate and the sorted
-    set of dump files seen for the printing.
+    set of dump files seen for the printing. Both aggregates combine map-side
+    before the shuffle, so even a printing holding a large share of all rows
+    reaches the shuffle as one row per input partition.
     """
-    best = _first_per_id(candidates, _newest_first(), F.collect_set("file_id"))
-    return best.select(
-        "id", F.struct(*columns).alias("row"), F.array_sort("_files").alias("file_ids")
+    return candidates.groupBy("id").agg(
+        F.max_by(F.struct(*columns), _recency()).alias("row"),
+        F.array_sort(F.collect_set("file_id")).alias("file_ids"),
     )
 
 

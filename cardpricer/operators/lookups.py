@@ -122,11 +122,11 @@ def price_intervals(gold_with_landed: DataFrame, ids: DataFrame | None = None) -
     Rows are first reduced to one per (printing, dump time) -- at most one per
     dump file -- and ``until`` is the next dump time of the printing (null for
     the newest). With ``ids``, only those printings are kept (a semi-join).
-    Rows are shuffled once, by printing: the per-dump aggregate and the window
-    both run on that partitioning.
+    The per-dump aggregate combines map-side, so the window sees one row per
+    printing and dump however many copies landed.
     """
     rows = gold_with_landed if ids is None else gold_with_landed.join(ids, "id", "left_semi")
-    per_dump = rows.repartition("id").groupBy("id", "dumped_at").agg(
+    per_dump = rows.groupBy("id", "dumped_at").agg(
         F.max_by(F.col("price_usd"), F.struct("landed_at", "price_usd")).alias("price_usd")
     )
     w = Window.partitionBy("id").orderBy("dumped_at")

@@ -20,12 +20,11 @@ from .gold import GOLD_ROWS_CTE, HISTORY_CTE, LATEST_CTE
 def price_history(gold_with_landed: DataFrame) -> DataFrame:
     """One row per (printing, dump time): the latest-arrived row's price, widened to double.
 
-    Rows are shuffled once, by printing; the per-dump aggregate and the
-    per-printing windows of the trend jobs then need no further shuffle.
-    Repeated rows per (printing, dump) are few, so a map-side partial
-    aggregate would save little.
+    The aggregate combines map-side, so repeated rows of a printing, however
+    many, reach the shuffle once per input partition; the per-printing windows
+    of the trend jobs then see one row per dump.
     """
-    return gold_with_landed.repartition("id").groupBy("id", "dumped_at").agg(
+    return gold_with_landed.groupBy("id", "dumped_at").agg(
         F.max_by(
             F.struct(F.col("oracle_id"), F.col("price_usd").cast("double").alias("price_usd")),
             F.struct("landed_at", "price_usd", "oracle_id"),
@@ -229,7 +228,7 @@ def release_price_curve(gold_with_landed: DataFrame, sets: DataFrame) -> DataFra
     One row per (set type, week): observations, sets seen, mean and median
     price. Printings of sets missing from the catalogue are left out.
     """
-    per_dump = gold_with_landed.repartition("id").groupBy("id", "dumped_at").agg(
+    per_dump = gold_with_landed.groupBy("id", "dumped_at").agg(
         F.max_by(
             F.struct("set_code", F.col("price_usd").cast("double").alias("price_usd")),
             F.struct("landed_at", "price_usd", "oracle_id"),

@@ -8,10 +8,10 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_price_changes_shuffle_once_by_printing(spark, small_dir):
+def test_price_changes_combine_map_side_before_the_window(spark, small_dir):
     plan = plan_of(catalog.price_change_between_dumps(spark, small_dir))
-    assert plan.count("Exchange") == 1
-    assert "hashpartitioning(id#" in plan
+    assert "partial_max_by" in plan
+    assert "Window [lag(" in plan
 
 
 def test_top_k_limits_rows_before_the_shuffle(spark, small_dir):
@@ -26,7 +26,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "ReadSchema: struct<id:bigint,file_id:bigint,landed_at:timestamp>" in plan
 
 
-def test_latest_rows_need_one_shuffle(spark, small_dir):
+def test_latest_rows_combine_map_side_and_shuffle_once(spark, small_dir):
     plan = plan_of(catalog.latest_printings(spark, small_dir))
     assert plan.count("Exchange") == 1
+    assert "partial_max_by" in plan and "partial_collect_set" in plan
     assert "Python" not in plan
