@@ -40,8 +40,14 @@ def quarantine_bad_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile rows of the gold table (the document is written by ``gold_etl``)."""
-    return gold.gold_profile(gold.gold_rows(read_card_dump(spark, folder), DEFAULT_AS_OF))
+    """Profile rows of the gold table, also written as a Markdown document."""
+    out = run_dir(spark, "gold_profile")
+    rows = gold.gold_profile(gold.gold_rows(read_card_dump(spark, folder), DEFAULT_AS_OF)).checkpoint()
+    text = gold.profile_markdown(rows.collect())  # one row per gold column
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(
+        f"{out}/gold_profile.md"
+    )
+    return rows
 
 
 def gold_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
