@@ -240,7 +240,7 @@ gold AS (
     AND isfinite(TRY_CAST(trim(prices.usd) AS FLOAT))
 )"""
 
-LATEST_CTE = GOLD_ROWS_CTE + """,
+LATEST_TAIL_CTE = """
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY dumped_at DESC, landed_at DESC,
                                                       price_usd DESC, file_id ASC,
@@ -260,6 +260,8 @@ latest AS (
   WHERE rn = 1
 )"""
 
+LATEST_CTE = GOLD_ROWS_CTE + "," + LATEST_TAIL_CTE
+
 HISTORY_CTE = GOLD_ROWS_CTE + """,
 hranked AS (
   SELECT id, dumped_at, oracle_id, CAST(price_usd AS DOUBLE) AS price_usd,

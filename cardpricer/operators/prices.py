@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.cleaning import iso_date, log1p_price, utc_date
+from ..functions.cleaning import iso_date, log1p_price, utc_date, week_monday
 from ..functions.joins import broadcast_if_small
 from ..functions.ranking import rank_of_quantile, values_at_ranks
-from .gold import GOLD_ROWS_CTE, HISTORY_CTE, LATEST_CTE
+from .gold import GOLD_ROWS_CTE, HISTORY_CTE, LATEST_CTE, LATEST_TAIL_CTE
 
 
 def price_history(gold_with_landed: DataFrame) -> DataFrame:
@@ -251,6 +251,73 @@ def release_price_curve(gold_with_landed: DataFrame, sets: DataFrame) -> DataFra
     return stats.join(medians, keys).select(*keys, "n_obs", "n_sets", "mean_usd", "median_usd")
 
 
+def reprint_impact(history: DataFrame, latest: DataFrame, sets: DataFrame, weeks: int = 4) -> DataFrame:
+    """How a card's older printings are priced around the release of a new printing.
+
+    For every printing whose set was released after the card's first printing
+    (a reprint), the mean price of the card's printings from earlier releases
+    over the ``weeks`` weeks before the reprint's release week and the
+    ``weeks`` weeks from it on, and the relative change.
+
+    Prices are first summed per (card, release of the printing, week) -- a
+    partial aggregate, so the hot card shrinks to one row per release and
+    week -- and each reprint is then joined to its card's weeks on
+    (card, week), meeting only the card's release cohorts of those weeks.
+    """
+    released = broadcast_if_small(sets.select("set_code", F.col("released_at").alias("_released")))
+    printing = latest.where(F.col("oracle_id").isNotNull()).select("id", "oracle_id", "set_code").join(
+        released, "set_code"
+    )
+    weekly = (
+        history.select("id", "dumped_at", "price_usd")
+        .join(printing.select("id", "oracle_id", "_released"), "id")
+        .select(
+            "oracle_id",
+            F.col("_released").alias("_cohort"),
+            week_monday(utc_date("dumped_at")).alias("_week"),
+            "price_usd",
+        )
+        .groupBy("oracle_id", "_cohort", "_week")
+        .agg(F.sum("price_usd").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    )
+    releases = printing.select("oracle_id", "set_code", "_released").distinct()
+    first = releases.groupBy("oracle_id").agg(F.min("_released").alias("_first"))
+    reprints = releases.join(first, "oracle_id").where(F.col("_released") > F.col("_first"))
+    around = reprints.select(
+        "oracle_id",
+        "set_code",
+        "_released",
+        F.explode(F.sequence(F.lit(-weeks), F.lit(weeks - 1))).alias("_k"),
+    ).select(
+        "oracle_id",
+        "set_code",
+        "_released",
+        F.date_add(week_monday(F.col("_released")), F.col("_k") * 7).alias("_week"),
+        (F.col("_k") < 0).alias("_before"),
+    )
+    joined = around.join(weekly, ["oracle_id", "_week"]).where(F.col("_cohort") < F.col("_released"))
+    before, after = F.col("_before"), ~F.col("_before")
+    agg = joined.groupBy("oracle_id", "set_code", "_released").agg(
+        F.sum(F.when(before, F.col("_n"))).alias("n_before"),
+        F.sum(F.when(after, F.col("_n"))).alias("n_after"),
+        (F.sum(F.when(before, F.col("_sum"))) / F.sum(F.when(before, F.col("_n")))).alias("mean_before"),
+        (F.sum(F.when(after, F.col("_sum"))) / F.sum(F.when(after, F.col("_n")))).alias("mean_after"),
+    )
+    out = reprints.select("oracle_id", "set_code", "_released").join(
+        agg, ["oracle_id", "set_code", "_released"], "left"
+    )
+    return out.select(
+        "oracle_id",
+        "set_code",
+        F.col("_released").alias("released_at"),
+        F.coalesce("n_before", F.lit(0)).cast("bigint").alias("n_before"),
+        F.coalesce("n_after", F.lit(0)).cast("bigint").alias("n_after"),
+        "mean_before",
+        "mean_after",
+        F.when(F.col("mean_before") != 0, F.col("mean_after") / F.col("mean_before") - 1).alias("change"),
+    )
+
+
 # Checks in SQL of the same results, over the tables as views of their names.
 
 PRICE_HISTORY_SQL = "WITH " + HISTORY_CTE + "\nSELECT * FROM history"
@@ -365,3 +432,43 @@ SELECT set_type, weeks_since_release, count(*) AS n_obs, count(DISTINCT set_code
        avg(price_usd) AS mean_usd, quantile_disc(price_usd, 0.5) AS median_usd
 FROM aged GROUP BY set_type, weeks_since_release
 """
+
+REPRINT_IMPACT_SQL = "WITH " + HISTORY_CTE + "," + LATEST_TAIL_CTE + """,
+printing AS (
+  SELECT l.id, l.oracle_id, l.set_code, s.released_at AS released
+  FROM latest l JOIN card_sets s ON s.set_code = l.set_code
+  WHERE l.oracle_id IS NOT NULL
+),
+weekly AS (
+  SELECT p.oracle_id, p.released AS cohort,
+         CAST(date_trunc('week', CAST(h.dumped_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week,
+         sum(h.price_usd) AS s, count(*) AS n
+  FROM history h JOIN printing p ON p.id = h.id
+  GROUP BY 1, 2, 3
+),
+releases AS (SELECT DISTINCT oracle_id, set_code, released FROM printing),
+reprints AS (
+  SELECT r.* FROM releases r
+  WHERE r.released > (SELECT min(released) FROM releases x WHERE x.oracle_id = r.oracle_id)
+),
+around AS (
+  SELECT r.oracle_id, r.set_code, r.released, k < 0 AS before,
+         CAST(date_trunc('week', r.released) AS DATE) + CAST(7 * k AS INTEGER) AS week
+  FROM reprints r, range(-4, 4) t(k)
+),
+agg AS (
+  SELECT a.oracle_id, a.set_code, a.released,
+         sum(CASE WHEN a.before THEN w.n END) AS n_before,
+         sum(CASE WHEN NOT a.before THEN w.n END) AS n_after,
+         sum(CASE WHEN a.before THEN w.s END) / sum(CASE WHEN a.before THEN w.n END) AS mean_before,
+         sum(CASE WHEN NOT a.before THEN w.s END) / sum(CASE WHEN NOT a.before THEN w.n END) AS mean_after
+  FROM around a JOIN weekly w ON w.oracle_id = a.oracle_id AND w.week = a.week AND w.cohort < a.released
+  GROUP BY 1, 2, 3
+)
+SELECT r.oracle_id, r.set_code, r.released AS released_at,
+       coalesce(g.n_before, 0) AS n_before, coalesce(g.n_after, 0) AS n_after,
+       g.mean_before, g.mean_after,
+       CASE WHEN g.mean_before <> 0 THEN g.mean_after / g.mean_before - 1 END AS change
+FROM reprints r LEFT JOIN agg g
+  ON g.oracle_id = r.oracle_id AND g.set_code = r.set_code AND g.released = r.released
+"""

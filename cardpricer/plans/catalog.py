@@ -128,3 +128,10 @@ def oracle_card_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def set_release_price_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and median price by weeks since release, per set type."""
     return prices.release_price_curve(gold_candidates(spark, folder), read_table(spark, folder, "card_sets"))
+
+
+def reprint_price_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Older printings' mean price in the four weeks before and after each reprint's release."""
+    return prices.reprint_impact(
+        price_history(spark, folder), latest_printings(spark, folder), read_table(spark, folder, "card_sets")
+    )
