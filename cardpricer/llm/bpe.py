@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Callable
 from functools import cache, lru_cache
 from itertools import pairwise
 from string import ascii_letters
@@ -36,19 +37,10 @@ KNOWN_CHUNKS = 800_000
 
 
 class Codec:
-    """Encoder and decoder of one tokenizer file; ships as the file's text and is built on first use."""
+    """Encoder and decoder of one tokenizer file, given as its text."""
 
     def __init__(self, spec: str):
-        self.spec = spec
-        self.ready = False
-
-    def __getstate__(self) -> dict:
-        return {"spec": self.spec, "ready": False}
-
-    def build(self) -> Codec:
-        if self.ready:
-            return self
-        parsed, library = json.loads(self.spec), Tokenizer.from_str(self.spec)
+        parsed, library = json.loads(spec), Tokenizer.from_str(spec)
         model = parsed["model"]
         if model["type"] != "BPE" or parsed.get("decoder") or [x for x, _ in library.pre_tokenizer.pre_tokenize_str("a  b")] != ["a", "b"]:
             raise ValueError("the tokenizer must be a BPE model without a decoder whose pre-tokenizer drops white space")
@@ -76,8 +68,6 @@ class Codec:
         pieces = [(texts.get(k, "") + " ").encode() for k in range(max(texts) + 1)]
         self.offsets = np.cumsum([0, *map(len, pieces)])
         self.pool = np.frombuffer(b"".join(pieces), np.uint8)
-        self.ready = True
-        return self
 
     def whole(self, chunk: str) -> bool:
         """Whether the pre-tokenizer surely leaves the chunk as it is."""
@@ -165,18 +155,26 @@ class Codec:
         return self.pool[places[:-1]].tobytes().decode()
 
 
-def shared_codec(df: DataFrame, tokenizer_file: str):
-    """Ship the tokenizer (bounded by its vocabulary) once; each Python worker builds it once."""
+def shipped(df: DataFrame, tokenizer_file: str) -> Callable[[], Codec]:
+    """Broadcast the tokenizer file, whose size its vocabulary bounds; each Python worker builds its codec once."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        return df.sparkSession.sparkContext.broadcast(Codec(file.read()))
+        shared = df.sparkSession.sparkContext.broadcast({"file": file.read()})
+
+    def codec() -> Codec:
+        held = shared.value
+        if "codec" not in held:
+            held["codec"] = Codec(held["file"])
+        return held["codec"]
+
+    return codec
 
 
 def encode(df: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """Add ``token_ids``, the ids of each whole text without special start or end tokens."""
-    codec = shared_codec(df, tokenizer_file)
+    codec = shipped(df, tokenizer_file)
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        ids = codec.value.build().encode(column.to_pylist())
+        ids = codec().encode(column.to_pylist())
         bounds = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
         return [pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(ids), np.int32))]
 
@@ -185,14 +183,14 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
 
 def decode(df: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``decoded``, the vocabulary entries of ``token_ids`` joined by a space; null ids give an empty text."""
-    codec = shared_codec(df, tokenizer_file)
+    codec = shipped(df, tokenizer_file)
     df = df.drop("decoded")
     schema = T.StructType([*df.schema.fields, T.StructField("decoded", T.StringType())])
     names = schema.names
 
     def run(batches):
         for batch in batches:
-            table = codec.value.build()
+            table = codec()
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
                 ids = part.column(part.schema.get_field_index("token_ids"))

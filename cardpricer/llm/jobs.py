@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpricer.llm import bpe, mixing, pii, sharding
+from cardpricer.llm import bpe, hmm, language, line_dedup, mixing, pii, quality, sharding, topk
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,49 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE]
     return found.select("doc_id", *counts, F.sha2(listed(of(*pii.BASE)), 256).alias("base_sha256"), listed(F.col("pii")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether quality rules keep it."""
+    judged = quality.judge(table(spark, folder, "documents").select("doc_id", "text", "lang", "source"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model of the six sevenths that a hash of the id selects."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return hmm.score(docs.select("doc_id", held_out.alias("held_out"), "text"), learn="not held_out")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return topk.top_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document has."""
+    return line_dedup.remove_repeats(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from its text, its declared language and its source."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    found = language.identify(docs, declared=F.col("lang"), host=F.col("source"))
+    return found.select("doc_id", "lang", "source", "language", "confidence", (F.col("language") != language.UNKNOWN).alias("kept"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page, from its text, its markup and its address."""
+    hidden = r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&[#\w]+;"
+    host = F.lower(F.regexp_extract("url", r"^\w+://([^/:?#]+)", 1))
+    pages = table(spark, folder, "pages").select(
+        "page_id",
+        "url",
+        F.regexp_replace("html", hidden, " ").alias("text"),
+        F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([a-z]+)", 1)).alias("declared"),
+        F.nullif(host, F.lit("")).alias("host"),
+    )
+    suffix = F.substring_index("host", ".", -1)
+    found = language.identify(pages, declared=F.col("declared"), host=F.col("host"), suffix=suffix)
+    return found.select("page_id", "url", "declared", "language", "confidence")
