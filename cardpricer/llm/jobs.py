@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpricer.llm import bpe, hmm, language, line_dedup, mixing, pii, quality, sharding, topk
+from cardpricer.llm import bpe, hmm, jaccard_join, language, line_dedup, mixing, pii, quality, sharding, topk
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +105,8 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     suffix = F.substring_index("host", ".", -1)
     found = language.identify(pages, declared=F.col("declared"), host=F.col("host"), suffix=suffix)
     return found.select("page_id", "url", "declared", "language", "confidence")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to, named by its smallest id."""
+    return jaccard_join.group_similar(table(spark, folder, "documents"))
