@@ -1,16 +1,19 @@
 """Group documents whose word n-grams overlap, with a prefix-tree join.
 
 A document is the set of its n-grams, ordered by their hash, which is one order
-for all. Equal sets are joined first and stand for one node. Similar sets have
-runs of neighbouring n-grams in common, so nodes that share a run of three near
-the start are candidates. Candidates that hang together form a cell. There the
-sets are stored in a prefix tree and each set walks it once: common beginnings
-are compared once, and a subtree is left when the n-grams that remain cannot
-reach the threshold, or when all below already belongs with the set.
-
-Sets of up to ``HEAD`` n-grams cannot miss a partner this way. Larger ones miss
-one only if more than a third of the first ``HEAD`` n-grams of both differ in an
-even pattern; at similarity 0.8 that has a chance below 1e-10.
+for all. Equal sets are joined first and stand for one node. A node takes part
+if most of its first n-grams occur in other nodes too. Similar sets have runs
+of neighbouring n-grams in common, so nodes that share a run of three near the
+start are candidates. Candidates that hang together form a cell. Sets that
+can't reach the threshold with all that the cell holds leave it. The others are
+stored in a prefix tree and each set walks it once: common beginnings are
+compared once, and a subtree is left when the n-grams that remain cannot reach
+the threshold, or when all below already belongs with the set.
+
+Sets of up to ``HEAD`` n-grams cannot miss a partner this way. Larger ones are
+judged by their first ``HEAD`` n-grams, which hashing picks at random: half of
+them must be shared. For two sets with a similarity of 0.8 that fails with a
+chance of about 1e-8, and the run of three with one of 1e-10.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpricer.llm import arrow
@@ -48,11 +51,29 @@ def node_of(ngrams: np.ndarray) -> int:
     return int(arrow.mix(np.array([arrow.mix(ngrams + np.uint64(len(ngrams))).sum()], np.uint64)).view(np.int64)[0])
 
 
-def runs_of(ngrams: np.ndarray) -> np.ndarray:
+def runs_of(head: Column) -> Column:
     """Hashes of neighbouring n-grams: runs of three, in very small sets of two as well."""
-    head = ngrams[:HEAD]
-    runs = arrow.ngrams(head, 3)
-    return (np.concatenate([runs, arrow.ngrams(head, 2)]) if len(ngrams) <= 5 else runs).view(np.int64)
+
+    def run(length: int) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(head)), lambda k: k + length <= F.size(head))
+        return F.transform(starts, lambda k: F.xxhash64(*(F.get(head, k + j) for j in range(length))))
+
+    return F.when(F.size(head) <= 5, F.concat(run(3), run(2), run(1))).otherwise(run(3))
+
+
+def peel(sets: dict[int, np.ndarray], percent: int) -> dict[int, np.ndarray]:
+    """Drop sets of which too little occurs in any other, until all that remain might have a partner."""
+    while sets:
+        found, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+        common = found[counts > 1]
+        if not len(common):
+            return {}
+        shared = {k: np.count_nonzero(common[np.minimum(np.searchsorted(common, x), len(common) - 1)] == x) for k, x in sets.items()}
+        left = {k: x for k, x in sets.items() if 100 * shared[k] >= percent * len(x)}
+        if len(left) == len(sets):
+            break
+        sets = left
+    return sets
 
 
 class Tree:
@@ -125,26 +146,39 @@ class Tree:
 
 
 def describe(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """Per row: key, hash of the text, number of n-grams, node (null without words) and runs."""
+    """Per row: key, hash of the text, number of n-grams, node (null without words) and first n-grams."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow.slices(batches, "text"):
             sets = ngram_sets(batch.column(2), size)
-            runs = [runs_of(x) for x in sets]
-            bounds = np.cumsum([0, *map(len, runs)], dtype=np.int32)
+            heads = [x[:HEAD].view(np.int64) for x in sets]
+            bounds = np.cumsum([0, *map(len, heads)], dtype=np.int32)
             found = [
                 pa.array([len(x) for x in sets], pa.int64()),
                 pa.array([node_of(x) if len(x) else None for x in sets], pa.int64()),
-                pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(runs))),
+                pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(heads))),
             ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *found], ["key", "hash", "n", "node", "runs"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *found], ["key", "hash", "n", "node", "head"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("hash"), F.col(text).alias("text")).mapInArrow(
-        run, f"key {kind}, hash long, n long, node long, runs array<long>"
+        run, f"key {kind}, hash long, n long, node long, head array<long>"
     )
 
 
+def shared_by_nodes(rows: DataFrame, value: str) -> DataFrame:
+    """The values that several nodes have, each with the smallest of these nodes."""
+    return rows.groupBy(value).agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last").select(value, "first")
+
+
+def sociable(nodes: DataFrame, percent: int) -> DataFrame:
+    """Nodes of which enough first n-grams occur in other nodes: ``percent`` of a whole set, half of a longer set's head."""
+    ngrams = nodes.select("node", F.explode("head").alias("ngram"))
+    shared = ngrams.join(shared_by_nodes(ngrams, "ngram"), "ngram").groupBy("node").agg(F.count("*").alias("shared"))
+    enough = F.when(F.col("n") <= HEAD, F.col("shared") * 100 >= F.col("n") * percent).otherwise(F.col("shared") * 2 >= HEAD)
+    return nodes.join(shared, "node").filter(enough).select("node", "head").checkpoint()
+
+
 def cells(nodes: DataFrame, clusters: DataFrame, cell_sets: int) -> DataFrame:
     """Give each node of a cluster its cells.
 
@@ -164,22 +198,23 @@ def find_links(members: DataFrame, size: int, percent: int) -> DataFrame:
     """Rows (node, leader): within each cell, every set that resembles another is tied to the first of its group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, tree, nodes = None, Tree(percent), {}
+        cell, sets = None, {}
 
         def tied() -> pa.RecordBatch:
-            names = list(nodes)
-            pairs = [(name, names[tree.group(k)]) for k, name in enumerate(names)]
-            pairs = [x for x in pairs if x[0] != x[1]]
+            tree, names = Tree(percent), []
+            for name, ngrams in peel(sets, percent).items():
+                names.append(name)
+                tree.add(ngrams)
+            pairs = [(name, names[tree.group(k)]) for k, name in enumerate(names) if tree.group(k) != k]
             return pa.RecordBatch.from_arrays([pa.array([x[k] for x in pairs], pa.int64()) for k in (0, 1)], ["node", "leader"])
 
         for batch in arrow.slices(batches, "text"):
             for component, part, node, ngrams in zip(*(batch.column(k).to_pylist() for k in range(3)), ngram_sets(batch.column(3), size), strict=True):
                 if (component, part) != cell:
                     yield tied()
-                    cell, tree, nodes = (component, part), Tree(percent), {}
-                if node not in nodes and node_of(ngrams) == node:
-                    nodes[node] = True
-                    tree.add(ngrams)
+                    cell, sets = (component, part), {}
+                if node_of(ngrams) == node:
+                    sets[node] = ngrams
         yield tied()
 
     placed = members.repartition("component", "part").sortWithinPartitions("component", "part")
@@ -199,10 +234,11 @@ def group_similar(
     """
     shared_dir(docs.sparkSession)  # where checkpoints go
     rows = describe(docs, key, text, size).checkpoint()
-    nodes = rows.filter("node is not null").groupBy("node").agg(F.min(F.struct("key", "hash")).alias("rep"), F.any_value("runs").alias("runs"))
-    runs = nodes.select("node", F.explode("runs").alias("run"))
-    shared = runs.groupBy("run").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last").select("run", "first")
-    clusters = connected(runs.join(shared, "run").select("node", "first"))
+    nodes = rows.filter("node is not null").groupBy("node").agg(
+        F.min(F.struct("key", "hash")).alias("rep"), F.any_value("n").alias("n"), F.any_value("head").alias("head")
+    )
+    runs = sociable(nodes, percent).select("node", F.explode(runs_of(F.col("head"))).alias("run"))
+    clusters = connected(runs.join(shared_by_nodes(runs, "run"), "run").select("node", "first"))
     members = cells(nodes.select("node", "rep"), clusters, cell_sets)
     texts = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")).alias("rep"), F.col(text).alias("text"))
     groups = connected(find_links(members.join(texts, "rep"), size, percent))
