@@ -33,7 +33,7 @@ from cardpricer.llm import arrow
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LAST = 0x10000  # added to the code point of a word's last symbol, which merges apart from the others
-KNOWN_CHUNKS = 800_000
+KNOWN_CHUNKS = 350_000  # kept by a worker between batches
 
 
 class Codec:
@@ -56,7 +56,7 @@ class Codec:
         for token in self.ids:
             self.entries.add_word(token, token)
         self.entries.make_automaton()
-        self.compatible = lru_cache(1_000_000)(lambda *pair: self.merge("".join(pair)) == [x for x in pair if x])
+        self.compatible = lru_cache(250_000)(lambda *pair: self.merge("".join(pair)) == [x for x in pair if x])
         self.shorter = cache(lambda token: self.longest(token[:-1], 0))
         self.special = {x["content"]: x["id"] for x in parsed["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if self.special else "(?!)")
@@ -118,8 +118,9 @@ class Codec:
                 token = shorter(token)
         return [self.ids[x] for x in taken[1:]]
 
-    def learn(self, chunks: set[str]) -> None:
-        """Encode chunks of text without white space that have not been met yet."""
+    def learn(self, chunks: set[str]) -> dict[str, bytes]:
+        """Encode distinct chunks of text without white space."""
+        learnt = {}
         plain = [x for x in chunks if not self.special_pattern.search(x)]
         clean = self.normalize(" ".join(plain)).split(" ") if plain else []
         once = cache(self.encode_word)
@@ -129,20 +130,20 @@ class Codec:
         pieces = self.split(" ".join(clean[k] for k in mixed))
         for (piece, _), k in zip(pieces, np.searchsorted(ends, [low for _, (low, _) in pieces], side="right"), strict=True):
             found[mixed[k]] += once(piece)
-        self.known.update((x, array("i", ids).tobytes()) for x, ids in zip(plain, found, strict=True))
+        learnt.update((x, array("i", ids).tobytes()) for x, ids in zip(plain, found, strict=True))
         for chunk in chunks.difference(plain):
             ids = []
             for part in filter(None, self.special_pattern.split(chunk)):
                 ids += [self.special[part]] if part in self.special else [i for piece, _ in self.split(self.normalize(part)) for i in self.encode_word(piece)]
-            self.known[chunk] = array("i", ids).tobytes()
+            learnt[chunk] = array("i", ids).tobytes()
+        return learnt
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
         chunks = [self.chunks(x) if self.odd(x) else x.split() for x in (x or "" for x in texts)]
         if len(self.known) > KNOWN_CHUNKS:
             self.known.clear()
-        if fresh := set().union(*chunks).difference(self.known):
-            self.learn(fresh)
+        self.known.update(self.learn(set().union(*chunks).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, x)) for x in chunks]
 
     def decode(self, ids: np.ndarray) -> str:
