@@ -80,12 +80,10 @@ def latest_dump_files(catalog: DataFrame, as_of: str = "2025-01-01 00:00:00") ->
 def text_changes(raw: DataFrame) -> DataFrame:
     """Rules-text changes of each printing between successive dump rows.
 
-    Exact repeated rows are dropped first. Only the columns that order the rows
-    and the text itself matter for the result, so the de-duplication runs on
-    those five narrow columns instead of whole rows: rows equal in all five
-    sort next to each other and cannot produce a change between them.
+    Exact repeated rows sort next to each other, so they make no change between
+    them and need not be removed first.
     """
-    slim = raw.select("id", "file_id", "dumped_at", "landed_at", "oracle_text").dropDuplicates()
+    slim = raw.select("id", "file_id", "dumped_at", "landed_at", "oracle_text")
     w = Window.partitionBy("id").orderBy(
         "dumped_at", "landed_at", "file_id", F.col("oracle_text").asc_nulls_first()
     )

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..schema import FEATURES
 from ..session import shared_dir
 from .gold import LATEST_CTE
@@ -42,7 +41,7 @@ def fit_rarity_codes(latest: DataFrame) -> DataFrame:
 
 def encode_rarity(df: DataFrame, codes: DataFrame, strict: bool = True) -> DataFrame:
     """Add ``rarity_code``; with ``strict`` a label missing from ``codes`` raises an error."""
-    table = broadcast_if_small(codes.select(F.col("rarity").alias("_label"), F.col("code").alias("_code")))
+    table = codes.select(F.col("rarity").alias("_label"), F.col("code").alias("_code"))
     joined = df.join(table, rarity_text() == F.col("_label"), "left")
     code = F.col("_code")
     if strict:

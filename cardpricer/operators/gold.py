@@ -7,6 +7,7 @@ and no Python, so it runs at scan speed and keeps the raw table's partitioning.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from ..functions.cleaning import (
     usd_is_valid,
 )
 from ..schema import COLORS, DEFAULT_AS_OF, GOLD_COLUMNS, GOLD_PASSTHROUGH
+from ..sources.commits import commit, committed
 
 
 def derived_columns(as_of: str = DEFAULT_AS_OF) -> list[Column]:
@@ -103,48 +105,46 @@ def profile_markdown(profile_rows: list, processed_at: _dt.datetime | None = Non
     def money(v):
         return "N/A" if v is None else f"${v:.2f}"
 
-    lines = [
-        "# Dataset profile: gold card table",
-        "",
-        f"**Processed at**: {processed_at.strftime('%Y-%m-%d %H:%M:%S %Z').strip()}",
-        f"**Total Records**: {first['total_records'] if first else 0}",
-        "",
-        "## Price statistics",
-        "",
-        f"- **Count**: {first['price_count'] if first else 0}",
-        f"- **Mean**: {money(first['price_mean'] if first else None)}",
-        f"- **Min**: {money(first['price_min'] if first else None)}",
-        f"- **Max**: {money(first['price_max'] if first else None)}",
-        "",
-        "## Schema",
-        "",
-        "| Field | Type | Role |",
-        "| :--- | :--- | :--- |",
-    ]
-    lines += [f"| {r['field']} | {r['type']} | {r['role']} |" for r in profile_rows]
-    return "\n".join(lines) + "\n"
+    row = first.asDict() if first else {}
+    summary = {
+        "rows": row.get("total_records", 0),
+        "priced rows": row.get("price_count", 0),
+        "lowest price": money(row.get("price_min")),
+        "mean price": money(row.get("price_mean")),
+        "highest price": money(row.get("price_max")),
+        "written": processed_at.isoformat(timespec="seconds"),
+    }
+    columns = [f"* `{r['field']}` ({r['type']}): {r['role']}" for r in profile_rows]
+    return "\n".join(["Gold card table", "===============", "", *(f"{k}: {v}  " for k, v in summary.items()), "", "Columns", "-------", "", *columns, ""])
 
 
 def write_gold(raw: DataFrame, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Write the gold table, its quarantine and its profile below ``out_dir``.
+    """Write the gold table, its quarantine and its profile as the new version of ``out_dir``.
 
-    The gold table replaces ``out_dir/gold``; rejected rows go to
-    ``out_dir/quarantine`` and the profile document to ``out_dir/gold_profile.md``.
-    The profile is computed from the written Parquet, so the raw input is
-    scanned once per output and the profile reads only ``price_usd``.
-    Returns the written gold table.
+    Readers (``read_gold``) get the new version once all three are written, in
+    place of the one before. The profile is computed from the written Parquet
+    and reads only ``price_usd``. Returns the written gold table.
     """
     spark = raw.sparkSession
-    gold_path = f"{out_dir}/gold"
-    gold_rows(raw, as_of).write.mode("errorifexists").parquet(gold_path)
-    quarantined_rows(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    written = spark.read.parquet(gold_path)
+    found = committed(spark, out_dir)
+    version = 0 if found is None else found[0] + 1
+    folder = f"{out_dir}/v{version:010d}-{uuid.uuid4().hex}"
+    gold_rows(raw, as_of).write.mode("errorifexists").parquet(f"{folder}/gold")
+    quarantined_rows(raw).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    written = spark.read.parquet(f"{folder}/gold").select(*GOLD_COLUMNS)
     rows = gold_profile(written).collect()  # one row per column: bounded by the schema
     text = profile_markdown(rows)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(
-        f"{out_dir}/gold_profile.md"
-    )
-    return written.select(*GOLD_COLUMNS)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{folder}/gold_profile.md")
+    commit(spark, out_dir, version, folder)
+    return written
+
+
+def read_gold(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The gold table that was last written to ``out_dir``."""
+    found = committed(spark, out_dir)
+    if found is None:
+        raise FileNotFoundError(f"no gold table in {out_dir}")
+    return spark.read.parquet(f"{found[1]}/gold").select(*GOLD_COLUMNS)
 
 
 # --- latest priced row per printing (merge / upsert) -------------------------
@@ -154,9 +154,8 @@ LATEST_COLUMNS = GOLD_PASSTHROUGH[:4] + ["landed_at"] + GOLD_PASSTHROUGH[4:] + [
 ]
 
 
-# Columns that break remaining ties between candidates, so that the winner is
-# the same whatever the order rows arrive in (rows tied on all of them carry
-# the same gold values).
+# Columns that decide between rows of one printing with equal times, price and
+# file, so that the winner is the same whatever the order rows arrive in.
 TIE_BREAK = [
     "oracle_id", "name", "mana_cost", "cmc", "type_line", "oracle_text", "rarity",
     "released_at", "set_code", "set_name", "power", "toughness",
@@ -178,7 +177,7 @@ def latest_state(candidates: DataFrame, columns: list[str] = LATEST_COLUMNS) ->
 
 
 def _recency(prefix: str = "") -> Column:
-    """The candidate order of ``_newest_first`` as one comparable struct (greatest wins)."""
+    """What makes a row the latest, as one comparable struct (greatest wins)."""
     return F.struct(
         F.col(prefix + "dumped_at"),
         F.col(prefix + "landed_at"),
@@ -211,10 +210,22 @@ def state_to_table(state: DataFrame, columns: list[str] = LATEST_COLUMNS) -> Dat
     )
 
 
-def latest_printings(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The latest priced gold row of every printing, in one pass over raw rows."""
+def latest_printings(raw: DataFrame, as_of: str = DEFAULT_AS_OF, columns: tuple[str, ...] = ()) -> DataFrame:
+    """The latest priced gold row of every printing, in one pass over raw rows.
+
+    Name the ``columns`` that are needed: Spark cannot prune inside the struct
+    that carries the winning row, so only these are read and shuffled. Without
+    names all columns come, with ``n_dumps``.
+    """
     candidates = gold_rows(raw, as_of, keep=("landed_at",))
-    return state_to_table(latest_state(candidates))
+    if not columns:
+        return state_to_table(latest_state(candidates))
+    order = [F.col("dumped_at"), F.col("landed_at"), F.col("price_usd"), -F.col("file_id")]
+    carried = sorted((c for c in columns if c != "id"), key=lambda c: TIE_BREAK.index(c) if c in TIE_BREAK else len(TIE_BREAK))
+    row = F.struct(*(x.alias(f"order{k}") for k, x in enumerate(order)), *(F.col(c).alias(f"_{c}") for c in carried))
+    return candidates.groupBy("id").agg(F.max(row).alias("row")).select(
+        *(F.col("id") if c == "id" else F.col(f"row._{c}").alias(c) for c in columns)
+    )
 
 
 # Checks in SQL of the same results, over the tables as views of their names.

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import iso_date, log1p_price, utc_date, week_monday
-from ..functions.joins import broadcast_if_small
 from ..functions.ranking import rank_of_quantile, values_at_ranks
 from .gold import GOLD_ROWS_CTE, HISTORY_CTE, LATEST_CTE, LATEST_TAIL_CTE
 
@@ -169,7 +168,7 @@ def filter_outliers(latest: DataFrame, lower_pct: int = 1, upper_pct: int = 99)
             "upper_usd": lambda n: rank_of_quantile(n, upper_pct),
         },
     ).select(F.col("rarity").alias("_rarity"), "lower_usd", "upper_usd")
-    joined = priced.join(broadcast_if_small(bounds), F.col("rarity").eqNullSafe(F.col("_rarity")))
+    joined = priced.join(bounds, F.col("rarity").eqNullSafe(F.col("_rarity")))
     return joined.where(
         (F.col("price_usd") >= F.col("lower_usd")) & (F.col("price_usd") <= F.col("upper_usd"))
     ).select("id", "rarity", "price_usd", "lower_usd", "upper_usd")
@@ -234,7 +233,7 @@ def release_price_curve(gold_with_landed: DataFrame, sets: DataFrame) -> DataFra
             F.struct("landed_at", "price_usd", "oracle_id"),
         ).alias("w")
     ).select("dumped_at", "w.set_code", "w.price_usd")
-    catalogue = broadcast_if_small(sets.select("set_code", "set_type", F.col("released_at").alias("_released")))
+    catalogue = sets.select("set_code", "set_type", F.col("released_at").alias("_released"))
     aged = per_dump.join(catalogue, "set_code").select(
         "set_type",
         "set_code",
@@ -264,7 +263,7 @@ def reprint_impact(history: DataFrame, latest: DataFrame, sets: DataFrame, weeks
     week -- and each reprint is then joined to its card's weeks on
     (card, week), meeting only the card's release cohorts of those weeks.
     """
-    released = broadcast_if_small(sets.select("set_code", F.col("released_at").alias("_released")))
+    released = sets.select("set_code", F.col("released_at").alias("_released"))
     printing = latest.where(F.col("oracle_id").isNotNull()).select("id", "oracle_id", "set_code").join(
         released, "set_code"
     )

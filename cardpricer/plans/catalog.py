@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dumps, gold, prices
 from ..schema import DEFAULT_AS_OF
-from ..session import run_dir
+from ..session import run_dir, shared_dir
 from ..sources import latest_store
 from ..sources.tables import read_card_dump, read_table
 
@@ -21,14 +21,14 @@ def gold_candidates(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
     return gold.gold_rows(read_card_dump(spark, folder), as_of, keep=("landed_at",))
 
 
-def latest_printings(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The latest priced gold row of every printing, computed in one pass."""
-    return gold.latest_printings(read_card_dump(spark, folder), as_of)
+def latest_printings(spark: SparkSession, folder: str, *columns: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The latest priced gold row of every printing, with the named columns or all, computed in one pass."""
+    return gold.latest_printings(read_card_dump(spark, folder), as_of, columns)
 
 
 def gold_etl(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the gold table, its quarantine and its profile; return the written gold table."""
-    out = run_dir(spark, "gold_etl")
+    """Write the gold table, its quarantine and its profile in place of the last ones; return the gold table."""
+    out = f"{shared_dir(spark)}/cardpricer/gold"
     return gold.write_gold(read_card_dump(spark, folder), out, DEFAULT_AS_OF)
 
 
@@ -102,27 +102,29 @@ def price_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_summary_by_set(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.summary_by_set(latest_printings(spark, folder), read_table(spark, folder, "card_sets"))
+    return prices.summary_by_set(latest_printings(spark, folder, "set_code", "price_usd"), read_table(spark, folder, "card_sets"))
 
 
 def price_summary_by_rarity(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.summary_by_rarity(latest_printings(spark, folder))
+    return prices.summary_by_rarity(latest_printings(spark, folder, "rarity", "price_usd"))
 
 
 def price_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.approx_percentiles_by_rarity(latest_printings(spark, folder))
+    return prices.approx_percentiles_by_rarity(latest_printings(spark, folder, "rarity", "price_usd"))
 
 
 def outlier_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.filter_outliers(latest_printings(spark, folder))
+    return prices.filter_outliers(latest_printings(spark, folder, "id", "rarity", "price_usd"))
 
 
 def price_band_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.band_counts(latest_printings(spark, folder))
+    return prices.band_counts(latest_printings(spark, folder, "price_usd"))
 
 
 def oracle_card_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.card_rollup(latest_printings(spark, folder))
+    return prices.card_rollup(
+        latest_printings(spark, folder, "id", "oracle_id", "name", "set_code", "released_at", "price_usd")
+    )
 
 
 def set_release_price_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,5 +135,7 @@ def set_release_price_curve(spark: SparkSession, folder: str) -> DataFrame:
 def reprint_price_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Older printings' mean price in the four weeks before and after each reprint's release."""
     return prices.reprint_impact(
-        price_history(spark, folder), latest_printings(spark, folder), read_table(spark, folder, "card_sets")
+        price_history(spark, folder),
+        latest_printings(spark, folder, "id", "oracle_id", "set_code"),
+        read_table(spark, folder, "card_sets")
     )

@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import attribution, features, linear
+from ..schema import FEATURES
 from ..session import run_dir
 from .catalog import latest_printings
 
 
+#: What the models read of each printing.
+MODEL_COLUMNS = ("id", "price_usd", *FEATURES)
+
+
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest priced row per printing, materialised once: code fitting,
-    vectors and scoring all read it."""
-    return latest_printings(spark, folder).checkpoint()
+    """The model columns of every current printing, materialised once: code
+    fitting, vectors and scoring all read them."""
+    return latest_printings(spark, folder, *MODEL_COLUMNS).checkpoint()
 
 
 def rarity_codes(spark: SparkSession, folder: str) -> DataFrame:
-    return features.fit_rarity_codes(_latest(spark, folder))
+    return features.fit_rarity_codes(latest_printings(spark, folder, "rarity"))
 
 
 def train_test_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    return features.split_assignment(_latest(spark, folder))
+    return features.split_assignment(latest_printings(spark, folder, "id"))
 
 
 def vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +51,7 @@ def scale_tabular_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_normalization(spark: SparkSession, folder: str) -> DataFrame:
-    return _latest(spark, folder).select("id", features.normalize_text(F.col("oracle_text")).alias("text_norm"))
+    return latest_printings(spark, folder, "id", "oracle_text").select("id", features.normalize_text(F.col("oracle_text")).alias("text_norm"))
 
 
 def fit_ridge(spark: SparkSession, folder: str) -> DataFrame:

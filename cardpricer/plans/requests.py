@@ -65,7 +65,7 @@ def ablation_delta(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def error_by_rarity(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluation.error_by_rarity(_valuations(spark, folder), latest_printings(spark, folder))
+    return evaluation.error_by_rarity(_valuations(spark, folder), latest_printings(spark, folder, "id", "rarity"))
 
 
 def weekly_error_trend(spark: SparkSession, folder: str) -> DataFrame:

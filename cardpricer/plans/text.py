@@ -11,7 +11,7 @@ from .catalog import latest_printings
 
 
 def domain_tokenize(spark: SparkSession, folder: str) -> DataFrame:
-    return text.tokenize_rows(latest_printings(spark, folder))
+    return text.tokenize_rows(latest_printings(spark, folder, "id", "oracle_text"))
 
 
 def corpus_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +21,7 @@ def corpus_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def encode_fixed_length(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens are computed once and checkpointed; the vocabulary and the
     encodings both read them."""
-    latest = latest_printings(spark, folder)
+    latest = latest_printings(spark, folder, "id", "oracle_text", "price_usd")
     tokens = latest.select(
         "id", text.tokenize(F.col("oracle_text")).alias("tokens"), log1p_price("price_usd").alias("target")
     ).checkpoint()
@@ -34,4 +34,4 @@ def truncation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_price_lift(spark: SparkSession, folder: str) -> DataFrame:
-    return text.keyword_price_lift(latest_printings(spark, folder))
+    return text.keyword_price_lift(latest_printings(spark, folder, "oracle_text", "price_usd"))

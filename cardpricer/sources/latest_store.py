@@ -17,37 +17,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.gold import latest_state, merge_state, state_to_table
-
-_MARK_SCHEMA = "version long, path string"
-
-
-def _markers(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_MARK_SCHEMA).json(f"{store}/_commits/*")
-    except AnalysisException:
-        return None
-
-
-def committed(spark: SparkSession, store: str) -> tuple[int, str] | None:
-    """The newest committed (version, folder), or None for an empty store."""
-    marks = _markers(spark, store)
-    if marks is None:
-        return None
-    row = marks.agg(F.max_by(F.struct("version", "path"), F.struct("version", "path")).alias("m")).first()
-    if row is None or row["m"] is None:
-        return None
-    return int(row["m"]["version"]), row["m"]["path"]
-
-
-def committed_version(spark: SparkSession, store: str) -> int | None:
-    """The newest committed version number, or None for an empty store."""
-    found = committed(spark, store)
-    return None if found is None else found[0]
+from .commits import commit, committed
 
 
 def read_state(spark: SparkSession, store: str) -> DataFrame | None:
@@ -81,7 +55,5 @@ def merge_batch(spark: SparkSession, store: str, candidates: DataFrame, version:
     merged = incoming if found is None else merge_state(spark.read.parquet(found[1]), incoming)
     folder = f"{store}/v{target:010d}-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(folder)
-    spark.createDataFrame([(target, folder)], _MARK_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-        f"{store}/_commits/{target:010d}-{uuid.uuid4().hex}"
-    )
+    commit(spark, store, target, folder)
     return target

@@ -8,6 +8,7 @@ into it for whatever the caller selects afterwards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..schema import RAW_DUMP_SCHEMA
 
@@ -28,6 +29,13 @@ def read_card_dump(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RAW_DUMP_SCHEMA).parquet(table_path(folder, "card_dump"))
 
 
+def data_version(spark: SparkSession, folder: str, name: str = "card_dump") -> int:
+    """A number that changes whenever a file of the table is added, removed or rewritten."""
+    file = [F.col(f"_metadata.{part}") for part in ("file_path", "file_size", "file_modification_time")]
+    files = read_table(spark, folder, name).select(F.xxhash64(*file).alias("file")).distinct()
+    return files.agg(F.coalesce(F.bit_xor("file"), F.lit(0))).first()[0]
+
+
 def read_cards(spark: SparkSession, path: str, json_lines: bool = False, schema=RAW_DUMP_SCHEMA) -> DataFrame:
     """Read a card table by its suffix: Parquet for ``.parquet``, otherwise JSON records.
 

@@ -101,9 +101,9 @@ def test_write_gold_writes_table_quarantine_and_profile(spark, small_dir):
     out = run_dir(spark, "test_gold")
     written = gold.write_gold(read_card_dump(spark, small_dir), out)
     assert written.columns == GOLD_COLUMNS
-    text = "\n".join(r["value"] for r in spark.read.text(f"{out}/gold_profile.md").collect())
-    assert "**Total Records**" in text and "| price_usd | float | Target Variable |" in text
-    assert spark.read.parquet(f"{out}/quarantine").count() > 0
+    text = "\n".join(r["value"] for r in spark.read.text(f"{out}/v*/gold_profile.md").collect())
+    assert "priced rows: " in text and "* `price_usd` (float): Target Variable" in text
+    assert spark.read.parquet(f"{out}/v*/quarantine").count() > 0
 
 
 def test_profile_of_empty_table(spark):
@@ -128,3 +128,32 @@ def test_upsert_is_order_free_and_idempotent(spark, data_root):
     merged = latest_store.read_table(spark, store)
     assert merged.exceptAll(one_pass).count() == 0
     assert one_pass.exceptAll(merged).count() == 0
+
+
+def test_a_second_run_replaces_the_gold_table(spark, small_dir):
+    from cardpricer.sources.tables import read_card_dump
+
+    out, raw = run_dir(spark, "test_gold"), read_card_dump(spark, small_dir)
+    first = gold.write_gold(raw, out).count()
+    few = gold.write_gold(raw.filter("id % 2 = 0"), out).count()
+    assert 0 < few < first
+    assert gold.read_gold(spark, out).count() == few
+
+
+def test_latest_table_reads_only_the_named_columns(spark, small_dir):
+    from cardpricer.plans import catalog
+
+    plan = catalog.price_summary_by_rarity(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "rarity" in plan and "oracle_text" not in plan
+
+
+def test_data_version_follows_the_files(spark, small_dir):
+    from cardpricer.sources.tables import data_version, read_card_dump
+
+    folder = run_dir(spark, "test_version")
+    rows = read_card_dump(spark, small_dir).limit(20)
+    rows.write.parquet(f"{folder}/card_dump.parquet")
+    before = data_version(spark, folder)
+    assert data_version(spark, folder) == before
+    rows.write.mode("append").parquet(f"{folder}/card_dump.parquet")
+    assert data_version(spark, folder) != before
