@@ -57,15 +57,43 @@ def is_test(id_col: str = "id", seed: int = SPLIT_SEED) -> Column:
 
     Depends on the id alone, so it is the same under any order or partitioning.
     """
+    return split_hash(id_col, seed) % 10000 < TEST_PER_10000
+
+
+def split_hash(id_col: str = "id", seed: int = SPLIT_SEED) -> Column:
+    """A number from 0 to 2^32 - 1 that depends on the id alone."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 10000
-    return bucket < TEST_PER_10000
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 
 def split_assignment(latest: DataFrame) -> DataFrame:
     return latest.select("id", is_test().alias("is_test"))
 
 
+def exact_split(rows: DataFrame, parts: int = 5) -> DataFrame:
+    """Mark exactly one row in ``parts`` (rounded up) as a test row: those with the smallest hashes, then ids.
+
+    The last test row is found from counts per range of hashes and a sort within
+    one range, so no task ever ranks all rows. ``rows`` holds each id once.
+    """
+    hashed = rows.select("id", split_hash().alias("h"))
+    width = 1 << 16
+    ranges = hashed.groupBy(F.floor(F.col("h") / width).alias("range")).agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.orderBy("range"))  # at most 65,536 ranges
+    wanted = F.ceil(F.sum("n").over(Window.partitionBy()) / parts)
+    edge = (
+        ranges.select("range", (wanted - upto + F.col("n")).alias("left"), (upto >= wanted).alias("reached"))
+        .where("reached")
+        .orderBy("range")
+        .first()
+    )
+    if edge is None:
+        return hashed.select("id", F.lit(False).alias("is_test"))
+    within = hashed.where(F.floor(F.col("h") / width) == edge["range"])
+    last = within.orderBy("h", "id").limit(edge["left"]).agg(F.max(F.struct("h", "id")).alias("last")).first()["last"]
+    return hashed.select("id", ((F.col("h") < last["h"]) | ((F.col("h") == last["h"]) & (F.col("id") <= last["id"]))).alias("is_test"))
+
+
 def feature_vectors(latest: DataFrame, codes: DataFrame) -> DataFrame:
     """Ordered eleven-feature vector, log-price label and split flag per trainable printing."""
     usable = latest.where(
@@ -162,6 +190,11 @@ RARITY_CODES_SQL = "WITH " + LATEST_CTE + "," + RARITY_CODES_CTE + "\nSELECT * F
 
 SPLIT_ASSIGNMENT_SQL = "WITH " + LATEST_CTE + f"\nSELECT id, {SPLIT_EXPR} AS is_test FROM latest"
 
+EXACT_SPLIT_SQL = "WITH " + LATEST_CTE + "," + VECTORS_CTE + """,
+hashed AS (SELECT id, CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8)) AS UBIGINT) AS h FROM vectors)
+SELECT id, row_number() OVER (ORDER BY h, id) <= ceil(count(*) OVER () / 5.0) AS is_test FROM hashed
+"""
+
 FEATURE_VECTORS_SQL = "WITH " + LATEST_CTE + "," + VECTORS_CTE + "\nSELECT * FROM vectors"
 
 

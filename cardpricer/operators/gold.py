@@ -25,9 +25,13 @@ from ..sources.commits import commit, committed
 
 
 def derived_columns(as_of: str = DEFAULT_AS_OF) -> list[Column]:
-    """The gold feature expressions, valid on rows that passed the price filter."""
+    """The gold price and feature expressions, valid on rows that passed the price filter."""
+    return [trimmed_usd(F.col("prices.usd")).try_cast("float").alias("price_usd"), *feature_columns(as_of)]
+
+
+def feature_columns(as_of: str = DEFAULT_AS_OF) -> list[Column]:
+    """The feature expressions, which need no price."""
     return [
-        trimmed_usd(F.col("prices.usd")).try_cast("float").alias("price_usd"),
         stat_to_int("power").alias("power_num"),
         stat_to_int("toughness").alias("toughness_num"),
         *[devotion("mana_cost", c).alias(f"devotion_{c}") for c in COLORS],

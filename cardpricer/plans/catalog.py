@@ -8,8 +8,9 @@ the session's shared checkpoint folder (see ``cardpricer.session``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import dumps, gold, prices
+from ..operators import dumps, gold, language_gap, prices, releases
 from ..schema import DEFAULT_AS_OF
 from ..session import run_dir, shared_dir
 from ..sources import latest_store
@@ -57,6 +58,16 @@ def gold_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return latest_store.read_table(spark, store)
 
 
+def gold_release_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the dumps of before 2025 and then the later ones as releases of one location, and compare them."""
+    location = run_dir(spark, "releases")
+    raw = read_card_dump(spark, folder)
+    early = F.col("dumped_at") < F.lit("2025-01-01 00:00:00+00:00").cast("timestamp")
+    for part in (early, ~early):
+        releases.publish(gold.latest_printings(raw.where(part)), location)
+    return releases.diff(releases.read_release(spark, location, previous=True), releases.read_release(spark, location))
+
+
 def dedupe_dump_rows(spark: SparkSession, folder: str) -> DataFrame:
     return dumps.dedupe_rows(read_card_dump(spark, folder))
 
@@ -127,6 +138,11 @@ def oracle_card_rollup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def card_price_elasticity_by_lang(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price gap between each card's English printings and those in other languages."""
+    return language_gap.monthly_gap(gold.gold_rows(read_card_dump(spark, folder), keep=("lang",)))
+
+
 def set_release_price_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and median price by weeks since release, per set type."""
     return prices.release_price_curve(gold_candidates(spark, folder), read_table(spark, folder, "card_sets"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import attribution, features, linear
+from ..operators import attribution, backtest, features, linear, skew, unpriced
 from ..schema import FEATURES
-from ..session import run_dir
+from ..session import run_dir, shared_dir
+from ..sources.tables import read_card_dump, read_table
 from .catalog import latest_printings
 
 
@@ -29,6 +32,11 @@ def train_test_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return features.split_assignment(latest_printings(spark, folder, "id"))
 
 
+def exact_size_split(spark: SparkSession, folder: str) -> DataFrame:
+    """A test set of exactly one fifth of the trainable printings."""
+    return features.exact_split(vectors(spark, folder))
+
+
 def vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Feature vectors of the current printings, with rarity codes fitted on them.
 
@@ -75,6 +83,26 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return linear.score_latest(model, saved_codes, latest)
 
 
+def value_unpriced_printings(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate the printings that no dump has priced, with the model fitted on those that have a price."""
+    latest = _latest(spark, folder)
+    codes = features.fit_rarity_codes(latest)
+    model = linear.fit_ridge(features.feature_vectors(latest, codes).checkpoint())
+    return unpriced.estimate_unpriced(read_card_dump(spark, folder), model, codes)
+
+
+def training_serving_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature by feature, how the printings that each model scored differ from the training rows."""
+    return skew.feature_skew(vectors(spark, folder), read_table(spark, folder, "valuations"))
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly refits, each scored on the three months that followed."""
+    shared_dir(spark)  # where checkpoints go
+    cutoffs = [dt.date(2024, 7, 1), dt.date(2024, 10, 1), dt.date(2025, 1, 1), dt.date(2025, 4, 1)]
+    return backtest.walk_forward(read_card_dump(spark, folder), cutoffs)
+
+
 def mean_price_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return linear.mean_baseline(vectors(spark, folder))
 
