@@ -99,24 +99,25 @@ class Codec:
 
     def encode_word(self, word: str) -> list[int]:
         symbols = word[:-1] + chr(ord(word[-1]) + LAST) if self.suffix else word
-        greedy = ["", *(token for _, token in self.entries.iter_long(symbols))]
-        if all(map(self.compatible, greedy, greedy[1:])):  # the longest entries fit as they are
-            return [self.ids[x] for x in greedy[1:]]
         taken, at, dead = [""], 0, set()
-        token, fits, shorter, size = self.longest(symbols, 0), self.compatible, self.shorter, len(symbols)
-        while at < size:
-            while token and not (fits(taken[-1], token) and at + len(token) not in dead):
-                token = shorter(token)
-            if token:
+        fits, shorter = self.compatible, self.shorter
+        while True:
+            for _, token in self.entries.iter_long(symbols, at):  # the longest entries, as far as they fit
+                if not fits(taken[-1], token) or at + len(token) in dead:
+                    break
                 taken.append(token)
                 at += len(token)
-                token = self.longest(symbols, at)
             else:
-                dead.add(at)
-                token = taken.pop()
-                at -= len(token)
+                return [self.ids[x] for x in taken[1:]]
+            token = shorter(token)
+            while not (token and fits(taken[-1], token) and at + len(token) not in dead):
+                if not token:
+                    dead.add(at)
+                    token = taken.pop()
+                    at -= len(token)
                 token = shorter(token)
-        return [self.ids[x] for x in taken[1:]]
+            taken.append(token)
+            at += len(token)
 
     def learn(self, chunks: set[str]) -> dict[str, bytes]:
         """Encode distinct chunks of text without white space."""
