@@ -24,8 +24,14 @@ def utc_timestamp(text: str) -> Column:
 
 
 def dedupe_rows(raw: DataFrame) -> DataFrame:
-    """One row per distinct raw row (all columns, nulls equal), with its copy count."""
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies")).select(
+    """One row per distinct raw row (all columns, nulls equal), with its copy count.
+
+    A digest of the whole row stands for it in the shuffle. The times are keys of
+    their own, as JSON text cuts them to milliseconds.
+    """
+    digest = F.sha2(F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}), 256)
+    keys = ["id", "file_id", "dumped_at", "landed_at"]
+    return raw.groupBy(*keys, digest.alias("row")).agg(F.count(F.lit(1)).alias("n_copies")).select(
         "id", "file_id", "landed_at", "n_copies"
     )
 

@@ -179,8 +179,11 @@ def keyword_price_lift(latest: DataFrame) -> DataFrame:
     median = {"median": lambda n: rank_of_quantile(n, 1, 2)}
     w = values_at_ranks_from_counts(combined, ["keyword"], "price", "_with", median, "n_with")
     wo = values_at_ranks_from_counts(combined, ["keyword"], "price", "_without", median, "n_without")
-    out = w.withColumnRenamed("median", "median_with").join(
-        wo.withColumnRenamed("median", "median_without"), "keyword"
+    keywords = latest.sparkSession.range(1).select(F.explode(kw_array).alias("keyword"))
+    out = (
+        keywords.join(w.withColumnRenamed("median", "median_with"), "keyword", "left")
+        .join(wo.withColumnRenamed("median", "median_without"), "keyword", "left")
+        .fillna(0, ["n_with", "n_without"])
     )
     lift = F.when(
         F.col("median_with").isNotNull()

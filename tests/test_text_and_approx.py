@@ -197,3 +197,11 @@ def test_tokenizer_file_encodes_in_batches(spark, tmp_path):
     assert got[1]["input_ids"] == [2, 3, 4, 5, 0, 0] and got[1]["attention_mask"] == [1, 1, 1, 1, 0, 0]
     assert got[2]["input_ids"] == [0] * 6 and sum(got[2]["attention_mask"]) == 0
     assert got[3]["input_ids"][:2] == [1, 1]
+
+
+def test_keyword_lift_lists_all_keywords_of_an_empty_table(spark):
+    from cardpricer.operators import text
+
+    found = text.keyword_price_lift(spark.createDataFrame([], "oracle_text string, price_usd float")).collect()
+    assert len(found) == len(text.DOMAIN_KEYWORDS)
+    assert all((r.n_with, r.n_without, r.median_with, r.lift) == (0, 0, None, None) for r in found)
