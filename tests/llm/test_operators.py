@@ -78,6 +78,23 @@ def test_repeated_passages_go_and_the_first_stays(spark, nothing):
     assert line_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_repeated_passages_of_short_lines_go_to_the_last_line(spark):
+    draw = random.Random(8)
+    line = lambda: " ".join("".join(draw.choices("abcdefg", k=5)) for _ in range(draw.choice([2, 3, 8, 14])))
+    rows, want = [], {}
+    for k in range(60):
+        whole = [line() for _ in range(12)]
+        low = draw.randrange(6)
+        passage = whole[low : low + draw.randrange(4, 7)] if k % 3 else whole
+        own = [] if k % 3 == 0 else [line(), line(), ""]
+        rows += [(k, "\n".join(whole)), (100 + k, "\n".join([*own, *passage, *own[:1]]))]
+        want[100 + k] = "\n".join([*own, *own[:1]])
+    # lines that are common one by one, but never follow each other as in an earlier text
+    rows += [(300, "yes\nno"), (301, "no\nperhaps"), (302, "yes\nno\nperhaps"), (303, "a single short line of some fifty characters or so"), (304, "a single short line of some fifty characters or so")]
+    left = {r.doc_id: r.text for r in line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == dict(rows) | want
+
+
 def test_slots_are_shared_evenly_and_mostly_stay(docs, nothing):
     before, after = sharding.fill_table(10, 1009), sharding.fill_table(11, 1009)
     assert set(Counter(before).values()) <= {100, 101}
