@@ -2,7 +2,7 @@
 
 A document is the set of its n-grams, ordered by their hash, which is one order
 for all. Equal sets are joined first and stand for one node. A node takes part
-if most of its first n-grams occur in other nodes too. Similar sets have runs
+if most of its first n-grams occur in other nodes' first ones. Similar sets have runs
 of neighbouring n-grams in common, so nodes that share a run of three near the
 start are candidates. Candidates that hang together form a cell. Sets that
 can't reach the threshold with all that the cell holds leave it. The others are
@@ -10,7 +10,8 @@ stored in a prefix tree and each set walks it once: common beginnings are
 compared once, and a subtree is left when the n-grams that remain cannot reach
 the threshold, or when all below already belongs with the set.
 
-Sets of up to ``HEAD`` n-grams cannot miss a partner this way. Larger ones are
+Sets of up to ``HEAD`` n-grams cannot miss a partner this way: the bound allows
+for what a larger partner has beyond its own first ``HEAD``. Larger ones are
 judged by their first ``HEAD`` n-grams, which hashing picks at random: half of
 them must be shared. For two sets with a similarity of 0.8 that fails with a
 chance of about 1e-8, and the run of three with one of 1e-10.
@@ -172,10 +173,17 @@ def shared_by_nodes(rows: DataFrame, value: str) -> DataFrame:
 
 
 def sociable(nodes: DataFrame, percent: int) -> DataFrame:
-    """Nodes of which enough first n-grams occur in other nodes: ``percent`` of a whole set, half of a longer set's head."""
+    """Nodes of which enough first n-grams are among those of other nodes.
+
+    A whole set needs ``percent`` of its own. A partner with more than ``HEAD``
+    n-grams shows fewer: its head may hold all that it has besides the set, at
+    most n * (100 - percent) / percent. A longer set needs half of its head.
+    """
     ngrams = nodes.select("node", F.explode("head").alias("ngram"))
     shared = ngrams.join(shared_by_nodes(ngrams, "ngram"), "ngram").groupBy("node").agg(F.count("*").alias("shared"))
-    enough = F.when(F.col("n") <= HEAD, F.col("shared") * 100 >= F.col("n") * percent).otherwise(F.col("shared") * 2 >= HEAD)
+    whole = F.col("shared") * 100 >= F.col("n") * percent
+    cut = (HEAD - F.col("shared")) * percent <= F.col("n") * (100 - percent)
+    enough = F.when(F.col("n") <= HEAD, whole | cut).otherwise(F.col("shared") * 2 >= HEAD)
     return nodes.join(shared, "node").filter(enough).select("node", "head").checkpoint()
 
 

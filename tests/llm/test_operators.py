@@ -148,6 +148,19 @@ def test_near_copy_groups_match_brute_force(docs, nothing, cell_sets):
     assert jaccard_join.group_similar(nothing).count() == 0
 
 
+def test_sets_about_as_large_as_a_head_find_partners_at_the_threshold(spark):
+    rows, sizes = [], {}
+    for n in range(60, 67):
+        for other in {n * 5 // 4, n * 5 // 4 - 1}:  # similarity 0.8 or just above
+            for _ in range(8):
+                k = len(rows)
+                words = [f"w{k}x{j}" for j in range(other + 4)]
+                rows += [(k, " ".join(words[: n + 4])), (k + 1, " ".join(words))]
+                sizes |= {k: n, k + 1: other}
+    found = jaccard_join.group_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (n, k - k % 2) for k, n in sizes.items()}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(60).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(100, 101), (101, 101)], "a long, b long"))
     found = {r.node: r.component for r in components.connected(links).collect()}
