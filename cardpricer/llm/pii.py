@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NEARBY = 40
+#: Between two items of a list: no digits, and one short word at most.
+SEPARATOR = r"^[^\p{L}\p{N}]*+(?:\p{L}{1,3}+[^\p{L}\p{N}]*+)?$"
 
 
 class Kind(NamedTuple):
@@ -23,7 +25,7 @@ class Kind(NamedTuple):
     pattern: str
     confirmed: Callable[[Column], Column]
     score: float
-    context: str  # words that, shortly before a match, add 0.4 to its score
+    context: str  # words that, shortly before or after a match, add 0.4 to its score
     hint: str = ""  # a text without this has no match
 
 
@@ -72,7 +74,7 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{16,64}+(?![A-Za-z0-9])"
+SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{16,}+(?![A-Za-z0-9])"
 
 #: In order of preference where spans start together. The first four need no context.
 KINDS = (
@@ -90,30 +92,55 @@ SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
 def spans_of(text: Column, rank: int, kind: Kind, least: float) -> Column:
-    """The confirmed matches of one kind that score at least ``least``."""
+    """The confirmed matches of one kind that score at least ``least``.
+
+    Context is sought in the ``NEARBY`` characters on both sides of a match,
+    other matches included. Items of a list share what stands before the first.
+    """
     none = F.array().cast(SPAN)
 
-    def step(state: Column, pair: Column) -> Column:
-        match, before = pair["match"], pair["before"]
-        start = state["at"] + F.length(before)
-        end = start + F.length(match)
-        near = F.lower(F.right(before, F.lit(NEARBY))).rlike(kind.context)
-        score = F.round(F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, 0.4).otherwise(0.0)), 2)
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score")
-        )
-        keep = kind.confirmed(match) & (score >= least)
-        return F.struct(end.alias("at"), F.when(keep, F.concat(state["found"], F.array(span).cast(SPAN))).otherwise(state["found"]).alias("found"))
-
-    def located(matches: Column) -> Column:
-        gaps = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(matches))
-        pairs = F.zip_with(matches, gaps, lambda m, g: F.struct(m.alias("match"), g.alias("before")))
-        found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda state: state["found"])
-        return F.when(F.size(matches) > 0, found).otherwise(none)
-
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    spans = F.transform(F.array(matches), located)[0]  # binds the matches, so that they are searched once
-    return F.when(text.contains(kind.hint), spans).otherwise(none) if kind.hint else spans
+    def located(x: Column) -> Column:
+        matches, gaps, following = x["matches"], x["gaps"], x["following"]
+
+        def step(state: Column, match: Column) -> Column:
+            gap = F.get(gaps, state["k"])
+            start = state["at"] + F.length(gap)
+            end = start + F.length(match)
+            before = F.concat(state["tail"], F.right(gap, F.lit(NEARBY)))
+            led = (state["led"] & gap.rlike(SEPARATOR)) | F.lower(F.right(before, F.lit(NEARBY))).rlike(kind.context)
+            after = F.left(F.array_join(F.slice(following, state["k"] + 1, F.lit(NEARBY)), ""), F.lit(NEARBY))
+            near = led | F.lower(after).rlike(kind.context)
+            score = F.round(F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, 0.4).otherwise(0.0)), 2)
+            span = F.struct(
+                start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score")
+            )
+            keep = kind.confirmed(match) & (score >= least)
+            return F.struct(
+                (state["k"] + 1).alias("k"),
+                end.alias("at"),
+                F.right(F.concat(before, F.right(match, F.lit(NEARBY))), F.lit(NEARBY)).alias("tail"),
+                led.alias("led"),
+                F.when(keep, F.concat(state["found"], F.array(span).cast(SPAN))).otherwise(state["found"]).alias("found"),
+            )
+
+        begin = F.struct(F.lit(0).alias("k"), F.lit(0).alias("at"), F.lit("").alias("tail"), F.lit(False).alias("led"), none.alias("found"))
+        return F.aggregate(matches, begin, step, lambda state: state["found"])
+
+    def with_gaps(matches: Column) -> Column:
+        return F.struct(matches.alias("matches"), F.when(F.size(matches) > 0, F.split(text, kind.pattern, -1)).alias("gaps"))
+
+    def with_following(x: Column) -> Column:
+        """Adds, for each match, the beginning of what stands between its end and the end of the next one."""
+
+        def begins(match: Column, k: Column) -> Column:
+            return F.concat(F.left(F.get(x["gaps"], k + 1), F.lit(NEARBY)), F.left(F.coalesce(F.get(x["matches"], k + 1), F.lit("")), F.lit(NEARBY)))
+
+        return F.struct(x["matches"].alias("matches"), x["gaps"].alias("gaps"), F.transform(x["matches"], begins).alias("following"))
+
+    found = F.array(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
+    for bind in (with_gaps, with_following, located):  # each binds what the one before made, so that it is made once
+        found = F.transform(found, bind)
+    return F.when(text.contains(kind.hint), found[0]).otherwise(none) if kind.hint else found[0]
 
 
 def find_spans(df: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:

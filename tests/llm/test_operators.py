@@ -232,6 +232,12 @@ def test_personal_data_is_confirmed_by_checksums_and_context(spark, nothing):
         "part 123-45-6789": [],
         "password=ab12cd34ef56ab78cd": ["secret:9:27"],
         "build ab12cd34ef56ab78cd": [],
+        "SSNs: 123-45-6789, 987-65-4321": ["ssn:6:17", "ssn:19:30"],
+        "SSNs: " + ", ".join(["123-45-6789"] * 9): [f"ssn:{k}:{k + 11}" for k in range(6, 120, 13)],
+        "123-45-6789 is my social security number": ["ssn:0:11"],
+        "123-45-6789 and, a good deal further on in the text, the ssn": [],
+        "password=" + "0123456789abcdef" * 8: ["secret:9:137"],
+        "tokens " + "ab12" * 16 + " and " + "cd34" * 16: ["secret:7:71", "secret:76:140"],
         "": [],
         None: [],
         "1" * 30_000 + "@" + "." * 9: [],
