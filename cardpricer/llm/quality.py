@@ -68,12 +68,13 @@ def count_texts(df: DataFrame, text: str = "text") -> DataFrame:
     return arrow.add_columns(df, text, [T.StructField(x, T.LongType()) for x in COUNTS], text_counts)
 
 
-#: Rates compared with other documents: name, expression, and the least distance from the median that counts as odd.
+#: Rates compared with other documents: name, expression, the least distance from the median that counts as odd, and the
+#: upper quantile that the spread is measured to. Most texts repeat nothing, so for repetition that lies further up.
 RATES = (
-    ("symbol_rate", "n_symbols / greatest(word_chars, 1)", 0.02),
-    ("dup_line_rate", "n_dup_lines / greatest(n_lines, 1)", 0.5),
-    ("repeat_rate", "n_repeat_words / greatest(n_words, 1)", 0.5),
-    ("word_length", "word_chars / greatest(n_words, 1)", 1.5),
+    ("symbol_rate", "n_symbols / greatest(word_chars, 1)", 0.02, 0.75),
+    ("dup_line_rate", "n_dup_lines / greatest(n_lines, 1)", 0.35, 0.85),
+    ("repeat_rate", "n_repeat_words / greatest(n_words, 1)", 0.35, 0.85),
+    ("word_length", "word_chars / greatest(n_words, 1)", 1.5, 0.75),
 )
 BASE_FAILED = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
 
@@ -87,8 +88,8 @@ def adaptive_limits(counted: DataFrame, groups: tuple[str, str], least_rows: int
     """
     first, _ = groups
     passing = ~F.expr(BASE_FAILED)
-    names = [name for name, _, _ in RATES]
-    sketches = [F.kll_sketch_agg_double(F.when(passing, F.expr(rate).cast("double"))).alias(name) for name, rate, _ in RATES]
+    names = [name for name, *_ in RATES]
+    sketches = [F.kll_sketch_agg_double(F.when(passing, F.expr(rate).cast("double"))).alias(name) for name, rate, *_ in RATES]
     pairs = counted.groupBy(*groups).agg(F.count_if(passing).alias("n"), *sketches)
 
     def merged(suffix: str) -> list[Column]:
@@ -97,13 +98,13 @@ def adaptive_limits(counted: DataFrame, groups: tuple[str, str], least_rows: int
     wider = pairs.groupBy(F.col(first).alias("_first")).agg(*merged("_first"))
     limits = pairs.join(wider, F.col(first).eqNullSafe(F.col("_first"))).crossJoin(F.broadcast(pairs.agg(*merged("_all"))))
 
-    def limit(name: str, least: float) -> Column:
+    def limit(name: str, least: float, upper: float) -> Column:
         sketch = F.when(F.col("n") >= least_rows, F.col(name)).when(F.col("n_first") >= least_rows, F.col(f"{name}_first")).otherwise(F.col(f"{name}_all"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, upper))
         reach = F.greatest((high - low) * spread, F.lit(least))
         return F.when(F.col("n_all") > 0, F.struct((middle - reach).alias("low"), (middle + reach).alias("high"))).alias(f"{name}_limits")
 
-    return limits.select(*groups, *(limit(name, least) for name, _, least in RATES))
+    return limits.select(*groups, *(limit(name, least, upper) for name, _, least, upper in RATES))
 
 
 def judge(
@@ -113,15 +114,16 @@ def judge(
 
     A document is kept if it passes the base rules and each of its rates lies
     within its language's and source's limits: the median, give or take
-    ``spread`` times the distance between the quartiles. The limits hold while
-    over half of a group's documents are sound. Null is a group of its own;
-    null and empty texts fail the base rules.
+    ``spread`` times the distance between the lower quartile and the upper
+    quantile in ``RATES``. What more documents have than lie above that quantile
+    counts as normal in their group. Null is a group of its own; null and empty
+    texts fail the base rules.
     """
     shared_dir(df.sparkSession)  # where checkpoints go
     counted = count_texts(df, text).drop(text).checkpoint()
     limits = adaptive_limits(counted, groups, least_rows, spread).withColumnsRenamed({x: f"_{x}" for x in groups})
     same = F.col(groups[0]).eqNullSafe(F.col(f"_{groups[0]}")) & F.col(groups[1]).eqNullSafe(F.col(f"_{groups[1]}"))
-    normal = [F.expr(rate).between(F.col(f"{name}_limits.low"), F.col(f"{name}_limits.high")) for name, rate, _ in RATES]
+    normal = [F.expr(rate).between(F.col(f"{name}_limits.low"), F.col(f"{name}_limits.high")) for name, rate, *_ in RATES]
     kept = ~F.col("base_failed") & F.coalesce(reduce(Column.__and__, normal), F.lit(False))
     return (
         counted.join(limits, same, "left")

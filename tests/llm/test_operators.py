@@ -197,6 +197,22 @@ def test_quality_counts_and_adaptive_limits(spark, docs, nothing):
     assert quality.judge(nothing).count() == 0
 
 
+def test_repetition_is_judged_by_what_is_normal_in_the_group(spark):
+    def words(k, repeated):
+        own = [f"w{k}x{j}" for j in range(100 - repeated)]
+        return " ".join([*own, *own[:repeated]])
+
+    def lines(k):
+        own = [f"w{k}x{j} w{k}y{j}" for j in range(23)]
+        return "\n".join(x for j, line in enumerate(own) for x in ([line, "the same"] if j < 17 else [line]))
+
+    # in "a" one in twenty repeats 40% of its words and one in twenty 40% of its lines; in "b" that is common
+    rows = [(k, words(k, 20) if k % 20 == 0 else lines(k) if k % 20 == 1 else words(k, 0), "en", "a") for k in range(400)]
+    rows += [(k, words(k, k % 21), "en", "b") for k in range(400, 800)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert all(r.kept == (r.source == "b" or r.doc_id % 20 > 1) and not r.base_failed for r in judged)
+
+
 def test_likelihood_counts_and_held_out_gain(spark, docs, nothing):
     scored = hmm.score(docs.select("doc_id", "text"), learn="doc_id % 7 != 2").collect()
     counts = Counter()
