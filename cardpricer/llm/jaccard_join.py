@@ -229,17 +229,8 @@ def find_links(members: DataFrame, size: int, percent: int) -> DataFrame:
     return placed.select("component", "part", "node", "text").mapInArrow(run, "node long, leader long")
 
 
-def group_similar(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80, cell_sets: int = CELL_SETS
-) -> DataFrame:
-    """Rows (key, n_shingles, component_id), one for each document.
-
-    Two documents are linked when the n-grams they share are at least
-    ``percent`` in a hundred of those that either has. ``component_id`` is the
-    smallest key that links lead to. Words are compared with A-Z in lower case.
-    Documents without words (null and empty texts) have no n-grams and no links.
-    Rows that repeat a key are documents of their own.
-    """
+def grouped_rows(docs: DataFrame, key: str, text: str, size: int, percent: int, cell_sets: int) -> DataFrame:
+    """Rows (key, hash, n, component), one for each document; ``component`` is null without words."""
     shared_dir(docs.sparkSession)  # where checkpoints go
     rows = describe(docs, key, text, size).checkpoint()
     nodes = rows.filter("node is not null").groupBy("node").agg(
@@ -250,9 +241,38 @@ def group_similar(
     members = cells(nodes.select("node", "rep"), clusters, cell_sets)
     texts = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")).alias("rep"), F.col(text).alias("text"))
     groups = connected(find_links(members.join(texts, "rep"), size, percent))
+    return rows.select("key", "hash", "n", "node").join(groups, "node", "left").select("key", "hash", "n", F.coalesce("component", "node").alias("component"))
+
 
-    named = rows.select("key", "n", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def group_similar(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80, cell_sets: int = CELL_SETS
+) -> DataFrame:
+    """Rows (key, n_shingles, component_id), one for each document.
+
+    Two documents are linked when the n-grams they share are at least
+    ``percent`` in a hundred of those that either has. ``component_id`` is the
+    smallest key that links lead to. Words are compared with A-Z in lower case.
+    Documents without words (null and empty texts) have no n-grams and no links.
+    Rows that repeat a key are documents of their own.
+    """
+    named = grouped_rows(docs, key, text, size, percent, cell_sets)
     lowest = named.filter("component is not null").groupBy("component").agg(F.min("key").alias("lowest"))
     return named.join(lowest, "component", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("lowest", "key").alias("component_id")
     )
+
+
+def drop_similar(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80, cell_sets: int = CELL_SETS
+) -> DataFrame:
+    """One row of each group that ``group_similar`` finds: the one with the smallest key, null keys last.
+
+    Rows are told apart by key and text. Those that are equal in both are one
+    document, of which one row stays.
+    """
+    named = grouped_rows(docs, key, text, size, percent, cell_sets).filter("component is not null")
+    named = named.select("component", F.struct("key", "hash").alias("_row"))
+    first = named.groupBy("component").agg(F.min(F.struct(F.isnull("_row.key"), "_row")).getField("_row").alias("first"))
+    copies = named.join(first, "component").filter("_row != first").select("_row")
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    return docs.withColumn("_row", row).dropDuplicates(["_row"]).join(copies, "_row", "left_anti").select(docs.columns)

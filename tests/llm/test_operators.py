@@ -161,6 +161,21 @@ def test_sets_about_as_large_as_a_head_find_partners_at_the_threshold(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (n, k - k % 2) for k, n in sizes.items()}
 
 
+def test_one_row_of_each_near_copy_group_stays(spark, nothing):
+    draw = random.Random(9)
+    texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(80)) for _ in range(6)]
+    near = [f"{x} more" for x in texts]
+    rows = [(1, texts[0]), (1, texts[0]), (2, near[0])]  # a row that repeats id and text
+    rows += [(3, texts[1]), (4, near[1]), (4, texts[2])]  # one id, of which only one row is a copy
+    rows += [(None, texts[3]), (5, near[3]), (None, near[3])]  # copies without an id
+    rows += [(None, texts[4]), (None, near[4]), (None, texts[5]), (6, None), (7, "")]
+    left = jaccard_join.drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sure = [(1, texts[0]), (3, texts[1]), (4, texts[2]), (5, near[3]), (None, texts[5]), (6, None), (7, "")]
+    assert len(left) == len(sure) + 1 and set(sure) < {tuple(r) for r in left}
+    assert sum(r.text in (texts[4], near[4]) for r in left) == 1
+    assert jaccard_join.drop_similar(nothing).count() == 0
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(60).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(100, 101), (101, 101)], "a long, b long"))
     found = {r.node: r.component for r in components.connected(links).collect()}
