@@ -1,15 +1,12 @@
 """A weekly mean-price index per rarity, maintained from dump rows as they land.
 
-The stream groups gold rows by a Monday-aligned seven-day event-time window
-on ``dumped_at`` and rarity. A watermark of ``late_days`` (plus a day of
-margin) on ``dumped_at`` keeps each week's running sum and count in the state
-store as long as rows for it may still land, then lets Spark drop it.
-
-Every micro-batch emits the groups it changed with their current totals
-(update mode). ``foreachBatch`` appends them as a changelog partition named by
-the micro-batch id; a replayed micro-batch appends identical rows under the
-same id. The index is the newest changelog entry of each group, so replays and
-restarts neither lose nor double count rows, and nothing is overwritten.
+Every micro-batch is summed up by Monday-aligned week of ``dumped_at`` and
+rarity, and ``foreachBatch`` appends these counts and sums as a partition named
+by the micro-batch id. The index adds them up when it is read. So a row counts
+however late it lands, and no state is kept besides the stored sums. A replayed
+micro-batch appends identical rows under the same id, of which one counts:
+replays and restarts neither lose nor double count rows, and nothing is
+overwritten.
 """
 
 from __future__ import annotations
@@ -29,7 +26,7 @@ MONDAY_OFFSET = "4 days"
 
 
 def weekly_index(gold: DataFrame) -> DataFrame:
-    """Weekly count and mean price per rarity (batch or streaming input)."""
+    """Weekly count and sum of prices per rarity."""
     week = F.window("dumped_at", "7 days", "7 days", MONDAY_OFFSET)
     return gold.groupBy(week.alias("week"), "rarity").agg(
         F.count(F.lit(1)).alias("n"),
@@ -37,18 +34,17 @@ def weekly_index(gold: DataFrame) -> DataFrame:
     )
 
 
-def _finish(grouped: DataFrame) -> DataFrame:
-    return grouped.select(
-        utc_date("week.start").alias("week_start"),
-        "rarity",
-        "n",
-        (F.col("sum_usd") / F.col("n")).alias("mean_usd"),
-    )
+def _by_date(grouped: DataFrame) -> DataFrame:
+    return grouped.select(utc_date("week.start").alias("week_start"), "rarity", "n", "sum_usd")
+
+
+def _finish(sums: DataFrame) -> DataFrame:
+    return sums.select("week_start", "rarity", "n", (F.col("sum_usd") / F.col("n")).alias("mean_usd"))
 
 
 def batch_weekly_index(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The same index computed in one pass over all rows."""
-    return _finish(weekly_index(gold_rows(raw, as_of)))
+    return _finish(_by_date(weekly_index(gold_rows(raw, as_of))))
 
 
 def start_weekly_index(
@@ -56,20 +52,17 @@ def start_weekly_index(
     landing_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    late_days: int = 45,
     file_format: str = "parquet",
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start maintaining the index of rows landing in ``landing_dir`` under ``out_dir``."""
-    stream = gold_rows(landed_stream(spark, landing_dir, file_format, max_files_per_trigger))
-    grouped = weekly_index(stream.withWatermark("dumped_at", f"{late_days + 1} days"))
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
+    def append_sums(batch: DataFrame, batch_id: int) -> None:
         # appended, never overwritten: a replayed micro-batch appends the same
         # rows again under the same batch id, which the reader collapses
         (
-            _finish(batch)
+            _by_date(weekly_index(gold_rows(batch)))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("append")
             .partitionBy("batch_id")
@@ -77,8 +70,8 @@ def start_weekly_index(
         )
 
     writer = (
-        grouped.writeStream.outputMode("update")
-        .foreachBatch(write_changes)
+        landed_stream(spark, landing_dir, file_format, max_files_per_trigger)
+        .writeStream.foreachBatch(append_sums)
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -86,12 +79,10 @@ def start_weekly_index(
 
 
 def read_weekly_index(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current index: the newest changelog entry of each (week, rarity)."""
+    """The current index: the stored sums of all micro-batches, each counted once."""
     try:
         log = spark.read.parquet(out_dir)
     except AnalysisException:
         return spark.createDataFrame([], "week_start date, rarity string, n bigint, mean_usd double")
-    latest = log.groupBy("week_start", "rarity").agg(
-        F.max_by(F.struct("n", "mean_usd"), "batch_id").alias("v")
-    )
-    return latest.select("week_start", "rarity", "v.n", "v.mean_usd")
+    once = log.groupBy("batch_id", "week_start", "rarity").agg(F.max(F.struct("n", "sum_usd")).alias("v"))
+    return _finish(once.groupBy("week_start", "rarity").agg(F.sum("v.n").alias("n"), F.sum("v.sum_usd").alias("sum_usd")))

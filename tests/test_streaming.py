@@ -61,3 +61,15 @@ def test_weekly_index_survives_restart_and_equals_one_pass(spark, data_root):
     assert bad.count() == 0
     mondays = got.select(F.dayofweek("week_start").alias("d")).distinct().collect()
     assert [r["d"] for r in mondays] == [2]
+
+
+def test_weekly_index_counts_rows_that_land_months_late(spark, data_root):
+    raw = read_card_dump(spark, f"{data_root}/odd")
+    late = raw.withColumn("dumped_at", F.col("dumped_at") - F.expr("interval 60 days"))
+    base = run_dir(spark, "test_late_index")
+    for rows in (raw, late):
+        rows.coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        run(price_index.start_weekly_index(spark, f"{base}/landing", f"{base}/out", f"{base}/ck"))
+    got = {(r.week_start, r.rarity): r.n for r in price_index.read_weekly_index(spark, f"{base}/out").collect()}
+    want = {(r.week_start, r.rarity): r.n for r in price_index.batch_weekly_index(raw.unionByName(late)).collect()}
+    assert got == want
