@@ -55,32 +55,6 @@ def tokenize(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(TOKEN_PATTERN), 0)
 
 
-def tokenize_with_file(df: DataFrame, tokenizer_path: str, text_col: str = "oracle_text", max_length: int = 128) -> DataFrame:
-    """Encode texts with a saved subword tokenizer (a ``tokenizers`` JSON file).
-
-    For callers who bring their own vocabulary instead of the corpus one. The
-    file is read once per task and each Arrow batch is encoded in one call,
-    truncated and padded to ``max_length`` with an attention mask. The file
-    must be readable from every executor (a shared path).
-    """
-    import pandas as pd
-
-    def run(batches):
-        from tokenizers import Tokenizer
-
-        tok = Tokenizer.from_file(tokenizer_path)
-        tok.enable_truncation(max_length)
-        tok.enable_padding(length=max_length)
-        for b in batches:
-            texts = b[text_col].fillna("").astype(str).tolist()
-            enc = tok.encode_batch(texts)
-            yield pd.DataFrame(
-                {"id": b["id"], "input_ids": [e.ids for e in enc], "attention_mask": [e.attention_mask for e in enc]}
-            )
-
-    return df.select("id", text_col).mapInPandas(run, "id long, input_ids array<int>, attention_mask array<int>")
-
-
 def tokenize_rows(latest: DataFrame) -> DataFrame:
     return latest.select("id", tokenize(F.col("oracle_text")).alias("tokens"))
 

@@ -184,21 +184,6 @@ def test_miss_fixable_after_normalising(spark):
     assert got == {" café  WALL\t": True, "Nothing": False, "": False}
 
 
-def test_tokenizer_file_encodes_in_batches(spark, tmp_path):
-    from tokenizers import Tokenizer, models, pre_tokenizers
-
-    vocab = {"[PAD]": 0, "[UNK]": 1, "flying": 2, "draw": 3, "a": 4, "card": 5}
-    tok = Tokenizer(models.WordLevel(vocab, unk_token="[UNK]"))
-    tok.pre_tokenizer = pre_tokenizers.Whitespace()
-    path = str(tmp_path / "tok.json")
-    tok.save(path)
-    df = spark.createDataFrame([(1, "flying draw a card"), (2, None), (3, "unknown words")], "id long, oracle_text string")
-    got = {r["id"]: r for r in text.tokenize_with_file(df, path, max_length=6).collect()}
-    assert got[1]["input_ids"] == [2, 3, 4, 5, 0, 0] and got[1]["attention_mask"] == [1, 1, 1, 1, 0, 0]
-    assert got[2]["input_ids"] == [0] * 6 and sum(got[2]["attention_mask"]) == 0
-    assert got[3]["input_ids"][:2] == [1, 1]
-
-
 def test_keyword_lift_lists_all_keywords_of_an_empty_table(spark):
     from cardpricer.operators import text
 
