@@ -99,6 +99,10 @@ class Survivors:
                 *cost, source = min(offers)
                 made.append(Step(ways[source].step, INSERT, role, COSTS[INSERT], None, None))
                 ways[state] = Way(*cost, made[-1])
+        for state in (START, SYSTEM):
+            # Beyond this a conversation begun afresh can't win: what it may keep, the other may delete.
+            if ways[state] and ways[state].total > ways[ASSISTANT].total + COSTS[DELETE]:
+                ways[state] = None
         for way in filter(None, ways):
             way.step.refs += 1
         for step in reversed(made):
