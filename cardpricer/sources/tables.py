@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import RAW_DUMP_SCHEMA
+from .json_records import json_records, typed_records
 
 TABLES = ("card_dump", "card_sets", "bulk_catalog", "name_lookups", "valuations")
 
@@ -36,18 +37,15 @@ def data_version(spark: SparkSession, folder: str, name: str = "card_dump") -> i
     return files.agg(F.coalesce(F.bit_xor("file"), F.lit(0))).first()[0]
 
 
-def read_cards(spark: SparkSession, path: str, json_lines: bool = False, schema=RAW_DUMP_SCHEMA) -> DataFrame:
+def read_cards(spark: SparkSession, path: str, schema=RAW_DUMP_SCHEMA) -> DataFrame:
     """Read a card table by its suffix: Parquet for ``.parquet``, otherwise JSON records.
 
     JSON files hold one array of records each (as bulk dumps do), or one record
-    per line with ``json_lines``. JSON is read with the given schema (the raw
-    dump schema by default), never inferred; Parquet keeps its own schema.
+    per line; each file shows which. JSON is read with the given schema (the raw
+    dump schema by default), never inferred; Parquet keeps its own schema. Records
+    that aren't valid JSON or don't fit the schema give no row; ``typed_records``
+    lists them.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return (
-        spark.read.schema(schema)
-        .option("multiLine", not json_lines)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .json(path)
-    )
+    return typed_records(json_records(spark, path), schema).where("row IS NOT NULL").select("row.*")

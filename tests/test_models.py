@@ -128,8 +128,11 @@ def test_read_cards_by_suffix(spark, small_dir):
 
     out = run_dir(spark, "test_suffix")
     raw.write.option("timestampFormat", TIMESTAMP_FORMAT).json(f"{out}/lines.json")
-    assert read_cards(spark, f"{out}/lines.json", json_lines=True).exceptAll(raw).count() == 0
+    assert read_cards(spark, f"{out}/lines.json").exceptAll(raw).count() == 0
     array = to_json_text(raw).agg(F.concat(F.lit("["), F.concat_ws(",\n", F.collect_list("json")), F.lit("]")).alias("value"))
     array.write.text(f"{out}/dump.json")
     back = read_cards(spark, f"{out}/dump.json")
     assert back.count() == raw.count() and back.exceptAll(raw).count() == 0
+    # made up for the test: the second record is cut off
+    spark.createDataFrame([('{"id": 1}\n{"id": 2, "name":',)], "value string").coalesce(1).write.text(f"{out}/cut.json")
+    assert [r.id for r in read_cards(spark, f"{out}/cut.json").collect()] == [1]
