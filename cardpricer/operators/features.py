@@ -94,8 +94,8 @@ def exact_split(rows: DataFrame, parts: int = 5) -> DataFrame:
     return hashed.select("id", ((F.col("h") < last["h"]) | ((F.col("h") == last["h"]) & (F.col("id") <= last["id"]))).alias("is_test"))
 
 
-def feature_vectors(latest: DataFrame, codes: DataFrame) -> DataFrame:
-    """Ordered eleven-feature vector, log-price label and split flag per trainable printing."""
+def feature_vectors(latest: DataFrame, codes: DataFrame, names: list[str] = FEATURES) -> DataFrame:
+    """The named features in order, log-price label and split flag per trainable printing."""
     usable = latest.where(
         F.col("cmc").isNotNull()
         & F.col("days_since_release").isNotNull()
@@ -103,7 +103,7 @@ def feature_vectors(latest: DataFrame, codes: DataFrame) -> DataFrame:
     )
     encoded = encode_rarity(usable, codes)
     values = [
-        (F.col("rarity_code") if f == "rarity" else F.col(f)).cast("double") for f in FEATURES
+        (F.col("rarity_code") if f == "rarity" else F.col(f)).cast("double") for f in names
     ]
     price = F.col("price_usd").cast("double")
     return encoded.select(
