@@ -191,16 +191,14 @@ def _recency(prefix: str = "") -> Column:
     )
 
 
-def merge_state(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert incoming state into stored state by id.
+def merge_state(states: DataFrame) -> DataFrame:
+    """Merge state rows of any number of batches into one per id.
 
     The newer row wins and file sets are unioned, so merging is associative,
     commutative and idempotent: batches in any order, or repeated, give the
-    same table, and an older row never replaces a newer one. Each side holds
-    one row per id, so the aggregate sees at most two rows per id.
+    same table, and an older row never replaces a newer one.
     """
-    both = stored.unionByName(incoming)
-    return both.groupBy("id").agg(
+    return states.groupBy("id").agg(
         F.max_by(F.col("row"), _recency("row.")).alias("row"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("file_ids")))).alias("file_ids"),
     )

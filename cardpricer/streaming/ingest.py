@@ -6,14 +6,14 @@ store (``sources.latest_store``) under the micro-batch id as its version:
 
 * Spark records the stream's progress in the checkpoint folder, so a
   restarted job continues with the files it has not committed;
-* a micro-batch replayed after a failure rewrites the same version from the
-  same predecessor, and the merge is idempotent, so nothing is lost or
-  counted twice;
+* a micro-batch appends only the printings it holds, as one version; replayed
+  after a failure it is skipped or written anew, so nothing is lost or counted
+  twice;
 * late rows are merged like any other: the merge keeps the row with the
   latest dump time, so an older row never replaces a newer one.
 
-No streaming state is kept by Spark itself: the store is the state, read
-once per micro-batch.
+No streaming state is kept by Spark itself: the store is the state. It is
+merged on reading, and compacted after every ``COMPACT_AFTER`` micro-batches.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from ..operators.gold import gold_rows
 from ..schema import DEFAULT_AS_OF, RAW_DUMP_SCHEMA
 from ..sources import latest_store
 
+COMPACT_AFTER = 50
+
 INGEST_COLUMNS = [
     "id", "oracle_id", "file_id", "dumped_at", "landed_at", "price_usd", "rarity",
     "days_since_release", "n_dumps",
@@ -61,6 +63,7 @@ def start_dump_ingest(
     def merge(batch: DataFrame, batch_id: int) -> None:
         candidates = gold_rows(batch, as_of, keep=("landed_at",))
         latest_store.merge_batch(batch.sparkSession, store_dir, candidates, version=batch_id)
+        latest_store.compact(batch.sparkSession, store_dir, COMPACT_AFTER)
 
     writer = (
         landed_stream(spark, landing_dir, file_format, max_files_per_trigger)

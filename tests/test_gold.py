@@ -130,6 +130,31 @@ def test_upsert_is_order_free_and_idempotent(spark, data_root):
     assert one_pass.exceptAll(merged).count() == 0
 
 
+def test_a_batch_writes_only_its_printings(spark, small_dir):
+    from cardpricer.sources.tables import read_card_dump
+
+    candidates = gold.gold_rows(read_card_dump(spark, small_dir), keep=("landed_at",))
+    store = run_dir(spark, "test_deltas")
+    few = candidates.where("id % 50 = 1")
+    latest_store.merge_batch(spark, store, candidates)
+    latest_store.merge_batch(spark, store, few)
+    latest_store.merge_batch(spark, store, candidates, version=1)  # committed already
+    _, deltas = latest_store.live_parts(spark, store)
+    assert list(deltas) == [0, 1]
+    assert spark.read.parquet(deltas[1]).count() == few.select("id").distinct().count()
+
+    before = latest_store.read_table(spark, store).collect()
+    latest_store.compact(spark, store, most=2)
+    assert latest_store.live_parts(spark, store)[0] is None
+    latest_store.compact(spark, store)
+    base, deltas = latest_store.live_parts(spark, store)
+    assert base and not deltas
+    assert sorted(map(str, latest_store.read_table(spark, store).collect())) == sorted(map(str, before))
+    latest_store.merge_batch(spark, store, few)
+    assert latest_store.read_table(spark, store).count() == len(before)
+    assert latest_store.read_state(spark, f"{store}/none") is None
+
+
 def test_a_second_run_replaces_the_gold_table(spark, small_dir):
     from cardpricer.sources.tables import read_card_dump
 
