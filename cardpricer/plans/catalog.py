@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import dumps, gold, language_gap, prices, releases
+from ..operators import alternatives, dumps, gold, language_gap, prices, releases
 from ..schema import DEFAULT_AS_OF
 from ..session import run_dir, shared_dir
 from ..sources import latest_store
@@ -138,6 +138,11 @@ def oracle_card_rollup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def budget_alternatives(spark: SparkSession, folder: str) -> DataFrame:
+    """A cheaper card with nearly the same rules text, for every card that has one."""
+    return alternatives.budget_alternatives(latest_printings(spark, folder, "id", "oracle_id", "price_usd", "oracle_text"))
+
+
 def card_price_elasticity_by_lang(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly price gap between each card's English printings and those in other languages."""
     return language_gap.monthly_gap(gold.gold_rows(read_card_dump(spark, folder), keep=("lang",)))
