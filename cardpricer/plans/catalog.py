@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import alternatives, dumps, gold, language_gap, prices, releases
 from ..schema import DEFAULT_AS_OF
 from ..session import run_dir, shared_dir
-from ..sources import latest_store
+from ..sources import latest_store, profile_store
 from ..sources.tables import read_card_dump, read_table
 
 
@@ -51,6 +51,13 @@ def gold_profile(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def incremental_gold_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold table's profile after each dump file, from summaries that are stored once per file."""
+    store = run_dir(spark, "gold_profiles")
+    profile_store.add_files(spark, store, gold.gold_rows(read_card_dump(spark, folder), DEFAULT_AS_OF))
+    return profile_store.running_profile(profile_store.read_summaries(spark, store))
+
+
 def gold_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all landed dump rows into a fresh latest-price store and read it back."""
     store = run_dir(spark, "latest_store")
