@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 
 from cardpricer.llm import arrow
 
-LANGUAGES = ("de", "en", "es", "fr")
 UNKNOWN = "und"
+#: A language counts if this many documents are declared to be in it, and this share of those with a declaration.
+LEAST_DECLARED, LEAST_SHARE = 10, 0.0001
 BUCKETS = 1 << 16
 LETTERS = np.array([b if b >= 128 else b | 32 if chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
@@ -39,6 +40,14 @@ def grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found, bounds
 
 
+def declared_languages(declared: DataFrame) -> tuple[str, ...]:
+    """The languages that enough documents are declared to be in; the share bounds their number."""
+    counts = declared.filter("_declared IS NOT NULL").groupBy("_declared").count()
+    enough = F.greatest(F.lit(LEAST_DECLARED), F.col("all") * LEAST_SHARE)
+    counts = counts.crossJoin(F.broadcast(counts.agg(F.sum("count").alias("all")))).filter(F.col("count") >= enough)
+    return tuple(sorted(r["_declared"] for r in counts.select("_declared").collect()))
+
+
 def fit_text_model(df: DataFrame, text: str, declared: Column, languages: tuple[str, ...]) -> np.ndarray:
     """Log probability of each bucket per language, from all documents declared to be in it; last, a flat one for none."""
     number = F.array_position(F.array(*map(F.lit, languages)), declared) - 1
@@ -114,7 +123,7 @@ def identify(
     declared: Column | None = None,
     host: Column | None = None,
     suffix: Column | None = None,
-    languages: tuple[str, ...] = LANGUAGES,
+    languages: tuple[str, ...] | None = None,
     strength: float = 20.0,
 ) -> DataFrame:
     """Add ``language`` and ``confidence``, its posterior probability.
@@ -123,12 +132,16 @@ def identify(
     null or name a language that isn't asked for, the rest decides. A text
     that fits none of the languages, or has no letters (null and empty texts
     too), is ``und``. The declared languages also label the texts from which
-    the likelihoods are counted, so some rows must have one.
+    the likelihoods are counted. ``languages`` are by default all that enough
+    documents declare; if there are none, every text is ``und``.
     """
     nothing = F.lit(None).cast("string")
     given = {"_declared": declared, "_host": host, "_suffix": suffix}
     columns = [c for c in df.columns if c not in ("language", "confidence")]
     known = df.select(*columns, *((nothing if value is None else value).alias(name) for name, value in given.items()))
+    languages = languages or declared_languages(known.select("_declared"))
+    if not languages:
+        return known.select(*columns, F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"))
     model = fit_text_model(known, text, F.col("_declared"), languages)
     scored = text_evidence(known, text, model)
 

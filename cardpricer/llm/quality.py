@@ -68,18 +68,19 @@ def count_texts(df: DataFrame, text: str = "text") -> DataFrame:
     return arrow.add_columns(df, text, [T.StructField(x, T.LongType()) for x in COUNTS], text_counts)
 
 
-#: Rates compared with other documents: name, expression, the least distance from the median that counts as odd, and the
-#: upper quantile that the spread is measured to. Most texts repeat nothing, so for repetition that lies further up.
+#: Rates compared with other documents: name, expression, the least distance from the median that counts as odd, the upper
+#: quantile that the spread is measured to, and how many times that spread is normal. Most texts repeat nothing, so for
+#: repetition the spread shows only further up.
 RATES = (
-    ("symbol_rate", "n_symbols / greatest(word_chars, 1)", 0.02, 0.75),
-    ("dup_line_rate", "n_dup_lines / greatest(n_lines, 1)", 0.35, 0.85),
-    ("repeat_rate", "n_repeat_words / greatest(n_words, 1)", 0.35, 0.85),
-    ("word_length", "word_chars / greatest(n_words, 1)", 1.5, 0.75),
+    ("symbol_rate", "n_symbols / greatest(word_chars, 1)", 0.02, 0.75, 8),
+    ("dup_line_rate", "n_dup_lines / greatest(n_lines, 1)", 0.2, 0.93, 10),
+    ("repeat_rate", "n_repeat_words / greatest(n_words, 1)", 0.2, 0.93, 10),
+    ("word_length", "word_chars / greatest(n_words, 1)", 1.5, 0.75, 8),
 )
 BASE_FAILED = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
 
 
-def adaptive_limits(counted: DataFrame, groups: tuple[str, str], least_rows: int, spread: float) -> DataFrame:
+def adaptive_limits(counted: DataFrame, groups: tuple[str, str], least_rows: int) -> DataFrame:
     """Lowest and highest normal value of each rate, for every pair of group values.
 
     Quantile sketches of all documents that pass the base rules are built per
@@ -98,30 +99,31 @@ def adaptive_limits(counted: DataFrame, groups: tuple[str, str], least_rows: int
     wider = pairs.groupBy(F.col(first).alias("_first")).agg(*merged("_first"))
     limits = pairs.join(wider, F.col(first).eqNullSafe(F.col("_first"))).crossJoin(F.broadcast(pairs.agg(*merged("_all"))))
 
-    def limit(name: str, least: float, upper: float) -> Column:
+    def limit(name: str, least: float, upper: float, spread: float) -> Column:
         sketch = F.when(F.col("n") >= least_rows, F.col(name)).when(F.col("n_first") >= least_rows, F.col(f"{name}_first")).otherwise(F.col(f"{name}_all"))
         low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, upper))
         reach = F.greatest((high - low) * spread, F.lit(least))
         return F.when(F.col("n_all") > 0, F.struct((middle - reach).alias("low"), (middle + reach).alias("high"))).alias(f"{name}_limits")
 
-    return limits.select(*groups, *(limit(name, least, upper) for name, _, least, upper in RATES))
+    return limits.select(*groups, *(limit(name, *rule) for name, _, *rule in RATES))
 
 
 def judge(
-    df: DataFrame, text: str = "text", groups: tuple[str, str] = ("lang", "source"), least_rows: int = 200, spread: float = 8.0
+    df: DataFrame, text: str = "text", groups: tuple[str, str] = ("lang", "source"), least_rows: int = 200
 ) -> DataFrame:
     """Add the counts of each text, ``base_failed`` and ``kept``; the text itself is left out.
 
     A document is kept if it passes the base rules and each of its rates lies
-    within its language's and source's limits: the median, give or take
-    ``spread`` times the distance between the lower quartile and the upper
-    quantile in ``RATES``. What more documents have than lie above that quantile
-    counts as normal in their group. Null is a group of its own; null and empty
-    texts fail the base rules.
+    within its language's and source's limits: the median, give or take a
+    multiple of the distance between the lower quartile and the upper quantile in
+    ``RATES``, and at least the distance there. What more documents have than lie
+    above that quantile counts as normal in their group. Null is a group of its
+    own; null and empty texts fail the base rules. Columns of the added names are
+    replaced.
     """
     shared_dir(df.sparkSession)  # where checkpoints go
     counted = count_texts(df, text).drop(text).checkpoint()
-    limits = adaptive_limits(counted, groups, least_rows, spread).withColumnsRenamed({x: f"_{x}" for x in groups})
+    limits = adaptive_limits(counted, groups, least_rows).withColumnsRenamed({x: f"_{x}" for x in groups})
     same = F.col(groups[0]).eqNullSafe(F.col(f"_{groups[0]}")) & F.col(groups[1]).eqNullSafe(F.col(f"_{groups[1]}"))
     normal = [F.expr(rate).between(F.col(f"{name}_limits.low"), F.col(f"{name}_limits.high")) for name, rate, *_ in RATES]
     kept = ~F.col("base_failed") & F.coalesce(reduce(Column.__and__, normal), F.lit(False))
@@ -129,5 +131,5 @@ def judge(
         counted.join(limits, same, "left")
         .withColumn("base_failed", F.expr(BASE_FAILED))
         .withColumn("kept", kept)
-        .select(*counted.columns, "base_failed", "kept")
+        .select(*(c for c in counted.columns if c not in ("base_failed", "kept")), "base_failed", "kept")
     )

@@ -228,6 +228,36 @@ def test_repetition_is_judged_by_what_is_normal_in_the_group(spark):
     assert all(r.kept == (r.source == "b" or r.doc_id % 20 > 1) and not r.base_failed for r in judged)
 
 
+def test_quality_limits_follow_the_quantiles_of_each_group(spark):
+    draw = random.Random(6)
+
+    def text(most):
+        own = [f"w{draw.randrange(10**6)}" for _ in range(100)]
+        return " ".join([*own, *own[: draw.randint(0, most)]])
+
+    rows = [(k, text(10 if k % 2 else 4), "en", "ab"[k % 2], "old") for k in range(1200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, kept string")
+    counted = quality.count_texts(df)
+    limits = {r.source: r.repeat_rate_limits.high for r in quality.adaptive_limits(counted, ("lang", "source"), 200).collect()}
+    for source in "ab":
+        rates = sorted(r.n_repeat_words / r.n_words for r in counted.where(F.col("source") == source).collect())
+        q25, q50, q93 = (rates[int(q * len(rates))] for q in (0.25, 0.5, 0.93))
+        assert limits[source] == pytest.approx(q50 + max(0.2, 10 * (q93 - q25)), rel=0.15)
+    assert limits["b"] > 1.3 * limits["a"]
+    assert quality.judge(df).columns.count("kept") == 1
+
+
+def test_every_declared_language_with_enough_texts_counts(spark):
+    draw = random.Random(7)
+    letters = {"it": "aeiolrnt", "nl": "eghijkvz", "en": "thswyaou"}
+    text = lambda lang: " ".join("".join(draw.choices(letters[lang], k=5)) for _ in range(60))
+    rows = [(k, text(lang), lang if k % 5 else None, lang) for k in range(90) for lang in [("it", "nl", "en")[k % 3]]]
+    rows += [(90, text("it"), "xx", "it"), (91, None, "it", "und")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, truth string")
+    assert all(r.language == r.truth for r in language.identify(df, declared=F.col("lang")).collect())
+    assert {r.language for r in language.identify(df.drop("lang")).collect()} == {"und"}
+
+
 def test_likelihood_counts_and_held_out_gain(spark, docs, nothing):
     scored = hmm.score(docs.select("doc_id", "text"), learn="doc_id % 7 != 2").collect()
     counts = Counter()
