@@ -174,15 +174,19 @@ def with_plan(df: DataFrame, plan: DataFrame, source: str = "source", block: str
     return df.join(plan, F.col(source).eqNullSafe(F.col("_source")) & (F.col(block) == F.col("_block"))).drop("_source", "_block")
 
 
-def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", blocks: int = 1024, seed: int = 17, **options) -> DataFrame:
-    """The mixed rows themselves, with the columns of ``docs``: dealt to shards, shuffled within each."""
-    _, plan = plan_mix(docs, key=key, source=source, blocks=blocks, seed=seed, **options)
+def mix(
+    docs: DataFrame, key: str = "doc_id", source: str = "source", blocks: int = 1024, shards: int = 64, seed: int = 17, task_words: int = 50_000_000, **options
+) -> DataFrame:
+    """The mixed rows themselves, with the columns of ``docs``: dealt to shards, shuffled within each.
+
+    A shard of more than ``task_words`` words is written by several tasks, each with a random part of it.
+    """
+    _, plan = plan_mix(docs, key=key, source=source, blocks=blocks, shards=shards, seed=seed, **options)
+    words = plan.groupBy("source").agg(F.first("target").alias("target")).agg(F.sum("target")).first()[0]
+    parts = int((words or 0) / shards / task_words) + 1
     plan = plan.filter("copies > 0").select("source", "block", F.col("shards").alias("_shards"))
     block = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(blocks)).cast("int")
-    return (
-        with_plan(docs.withColumn("_of", block), plan, source, "_of")
-        .select(*docs.columns, F.posexplode("_shards").alias("_copy", "_shard"))
-        .repartition("_shard")
-        .sortWithinPartitions("_shard", F.xxhash64(F.col(key), "_copy", F.lit(seed)))
-        .drop("_copy", "_shard")
-    )
+    order = F.xxhash64(F.col(key), "_copy", F.lit(seed))
+    dealt = with_plan(docs.withColumn("_of", block), plan, source, "_of").select(*docs.columns, F.posexplode("_shards").alias("_copy", "_shard"))
+    dealt = dealt.withColumn("_part", F.pmod(F.xxhash64(order), F.lit(parts)))
+    return dealt.repartition("_shard", "_part").sortWithinPartitions("_shard", "_part", order).drop("_copy", "_shard", "_part")
