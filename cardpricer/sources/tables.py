@@ -32,8 +32,8 @@ def read_card_dump(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_version(spark: SparkSession, folder: str, name: str = "card_dump") -> int:
     """A number that changes whenever a file of the table is added, removed or rewritten."""
-    file = [F.col(f"_metadata.{part}") for part in ("file_path", "file_size", "file_modification_time")]
-    files = read_table(spark, folder, name).select(F.xxhash64(*file).alias("file")).distinct()
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(folder, name))
+    files = listed.select(F.xxhash64("path", "length", "modificationTime").alias("file"))  # reads no contents
     return files.agg(F.coalesce(F.bit_xor("file"), F.lit(0))).first()[0]
 
 
