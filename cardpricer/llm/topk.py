@@ -26,8 +26,10 @@ EXACT = 2.0**53  # up to here doubles hold every whole number
 class BallTree:
     """Halves the vectors at the middle of their widest component until leaves are small."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, wide: bool = False):
+        """``wide``: products may exceed what doubles hold exactly, so compute scores in 64-bit whole numbers."""
         self.ids, self.vectors = ids, vectors
+        self.scored = vectors.astype(np.int64) if wide else vectors
         self.nodes: list[tuple[np.ndarray, float, int, np.ndarray | tuple[int, int]]] = []
         self.root = self.add(np.arange(len(ids)))
 
@@ -64,10 +66,10 @@ class BallTree:
                 for child in inside:
                     heapq.heappush(open_nodes, (-bound(child), child))
                 continue
-            scores = self.vectors[inside] @ query
+            scores = self.scored[inside] @ query.astype(self.scored.dtype)
             limit = max(floor, best[0][0]) if len(best) == k else floor
             for row in np.flatnonzero(scores >= limit):
-                found = (float(scores[row]), -int(self.ids[inside[row]]))
+                found = (scores[row].item(), -int(self.ids[inside[row]]))
                 if -found[1] == own:
                     continue
                 if len(best) < k:
@@ -90,8 +92,10 @@ def search_cells(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame
     def run(key, left: pa.Table, right: pa.Table) -> pa.Table:
         found: list[tuple[int, int, int]] = []
         if len(left) and len(right):
-            tree = BallTree(left["id"].to_numpy(), matrix(left["vector"]))
-            for own, query, floor in zip(right["id"].to_pylist(), matrix(right["vector"]), right["floor"].to_pylist(), strict=True):
+            vectors, asked = matrix(left["vector"]), matrix(right["vector"])
+            longest = (vectors**2).sum(1).max() * (asked**2).sum(1).max()
+            tree = BallTree(left["id"].to_numpy(), vectors, wide=longest >= EXACT**2)
+            for own, query, floor in zip(right["id"].to_pylist(), asked, right["floor"].to_pylist(), strict=True):
                 found += [(own, other, int(score)) for score, other in tree.search(own, query, k, floor)]
         columns = zip(*found, strict=True) if found else ([], [], [])
         return pa.table([pa.array(x, pa.int64()) for x in columns], ["query_id", "id", "score"])
@@ -128,8 +132,8 @@ def top_products(
     Returns query_id, rank (from 1), the other row's key and the score, a whole
     number. ``is_query`` is a condition on the key column. Only vectors of one
     length are compared. Of rows that share an id, the one with the smallest
-    vector counts. Vectors so long that a product could leave the whole numbers
-    a double holds raise an error.
+    vector counts. Vectors so long that a product could leave the 64-bit whole
+    numbers raise an error.
     """
     vectors = whole_vectors(df, key, vector, scale).withColumn("size", F.size("vector"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
@@ -137,8 +141,8 @@ def top_products(
     shared_dir(df.sparkSession)  # where checkpoints go
     vectors = vectors.withColumn(key, F.col("id")).withColumn("asked", is_query).drop(key).checkpoint()
     rows, queries, longest = vectors.agg(F.count("*"), F.count_if(asked), F.coalesce(F.max(length), F.lit(0.0))).first()
-    if longest**2 >= EXACT:
-        raise ValueError("vectors are too long for exact whole-number products; lower the scale")
+    if longest**2 >= 2.0**63:
+        raise ValueError("vectors are too long for 64-bit products; lower the scale")
     shards = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // shard_rows))
     blocks = max(1, -(-queries // block_rows))
     mine = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
@@ -151,7 +155,8 @@ def top_products(
     wanted = vectors.filter(asked).select("id", "size", "vector", block.alias("block"), mine.alias("own"))
     spread = candidates.select("*", every(blocks).alias("block"))
     first = best_of(search_cells(spread, wanted.select("*", F.col("own").alias("shard"), F.lit(float("-inf")).alias("floor")), k), k).checkpoint()
-    floors = first.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("floor"))
+    kth = F.col("score").cast("double")
+    floors = first.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), (kth - F.abs(kth) * 1e-15).alias("floor"))  # never rounded up
     others = wanted.join(floors, "id", "left").select("*", every(shards).alias("shard")).filter("shard != own").fillna(float("-inf"), ["floor"])
     found = first.drop("rank").unionByName(search_cells(spread, others, k))
     return best_of(found, k).select("query_id", "rank", F.col("id").alias(key), "score")

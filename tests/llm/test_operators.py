@@ -62,6 +62,21 @@ def test_top_products_match_brute_force(spark):
     assert topk.top_products(df.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_products_beyond_the_whole_numbers_of_doubles_are_exact(spark):
+    draw = random.Random(9)
+    rows = [(k, [draw.choice((-1, 1)) * 2.0**21 + draw.randrange(99) / 256 if k % 3 else draw.random() for _ in range(4)]) for k in range(600)]
+    rows += [(600 + k, rows[1][1]) for k in range(20)]
+    whole = {k: [math.floor(256 * x) for x in v] for k, v in rows}
+    found = {}
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for r in topk.top_products(df, F.col("vec_id") % 20 == 0, shard_rows=100).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], -r.score, r.vec_id))
+    for k, mine in found.items():
+        best = sorted((-sum(a * b for a, b in zip(whole[k], v, strict=True)), i) for i, v in whole.items() if i != k)[:5]
+        assert sorted(mine) == [(n + 1, *x) for n, x in enumerate(best)]
+    assert len(found) == 31
+
+
 def test_repeated_passages_go_and_the_first_stays(spark, nothing):
     draw = random.Random(2)
     line = lambda n: " ".join("".join(draw.choices("abcdefg", k=5)) for _ in range(n))
