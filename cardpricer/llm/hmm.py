@@ -123,13 +123,18 @@ class Model:
         start, step, emit = start + 0.1, step + 0.1, emit + 0.1
         return cls(start / start.sum(), step / step.sum(1, keepdims=True), emit / emit.sum(0))
 
-    def expected_counts(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Forward-backward over sequences of equal length: expected starts, steps and emissions."""
+    def expected_counts(self, sequences: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Forward-backward over windows of equal length: expected starts, steps and emissions.
+
+        ``begins`` marks windows at the start of a text. Others start from the states' usual
+        shares, and their first states don't count as starts.
+        """
         count, length = sequences.shape
         states = len(self.start)
         seen = self.emit[sequences]
         forward, scales = np.empty((length, count, states)), np.empty((length, count, 1))
-        now = self.start * seen[:, 0]
+        usual = np.linalg.matrix_power(self.step, 1024)[0]
+        now = np.where(begins[:, None], self.start, usual) * seen[:, 0]
         for t in range(length):
             if t:
                 now = (now @ self.step) * seen[:, t]
@@ -144,7 +149,7 @@ class Model:
         classes = sequences.T.ravel()
         weights = forward.reshape(-1, states)
         emit = np.stack([np.bincount(classes, weights[:, s], CLASSES) for s in range(states)], axis=1)
-        return forward[0].sum(0), step * self.step, emit
+        return forward[0][begins].sum(0), step * self.step, emit
 
     def log10(self, sequences: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each whole sequence; all advance together, the longest first in line."""
@@ -197,8 +202,8 @@ def train(sequences: DataFrame, states: int, passes: int) -> Model:
                     column = batch.column(0).slice(low, 256)
                     data, bounds = arrow.text_bytes(column)
                     classes, bounds = data.view(np.uint16), bounds // 2
-                    for windows in cut(classes, bounds):
-                        for total, part in zip(found, now.expected_counts(windows), strict=True):
+                    for windows, begins in cut(classes, bounds):
+                        for total, part in zip(found, now.expected_counts(windows, begins), strict=True):
                             total += part
             values = np.concatenate([found[2].ravel(), found[1].ravel(), found[0]])
             places = np.flatnonzero(values)
@@ -209,16 +214,18 @@ def train(sequences: DataFrame, states: int, passes: int) -> Model:
     return model
 
 
-def cut(classes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-    """Windows of each sequence, and its rest, grouped by length; all tokens are covered."""
+def cut(classes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows of each sequence, and its rest, grouped by length, with those marked that begin it; all tokens are covered."""
     lengths = np.diff(bounds)
     full = lengths // WINDOW
-    starts = np.repeat(bounds[:-1], full) + WINDOW * (np.arange(full.sum()) - np.repeat(np.cumsum(full) - full, full))
+    number = np.arange(full.sum()) - np.repeat(np.cumsum(full) - full, full)
+    starts = np.repeat(bounds[:-1], full) + WINDOW * number
     for low in range(0, len(starts), 4096):
-        yield classes[starts[low : low + 4096, None] + np.arange(WINDOW)]
+        yield classes[starts[low : low + 4096, None] + np.arange(WINDOW)], number[low : low + 4096] == 0
     rest = lengths % WINDOW
     for length in np.unique(rest[rest > 0]):
-        yield classes[(bounds[1:] - rest)[rest == length][:, None] + np.arange(length)]
+        chosen = rest == length
+        yield classes[(bounds[1:] - rest)[chosen][:, None] + np.arange(length)], full[chosen] == 0
 
 
 def score(docs: DataFrame, learn: str, text: str = "text", states: int = 8, passes: int = 3) -> DataFrame:

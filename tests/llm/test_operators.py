@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -273,6 +274,19 @@ def test_every_declared_language_with_enough_texts_counts(spark):
     assert {r.language for r in language.identify(df.drop("lang")).collect()} == {"und"}
 
 
+def test_only_the_beginnings_of_texts_count_as_starts():
+    """Made-up class sequences of several windows; every text starts with class 0, which comes nowhere else."""
+    model = hmm.Model.from_counts(np.ones(2), np.ones((2, 2)), np.ones((hmm.CLASSES, 2)))
+    lengths = np.array([3 * hmm.WINDOW + 5, 7, hmm.WINDOW, 0])
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    classes = np.ones(bounds[-1], np.uint16)
+    classes[bounds[:3]] = 0
+    windows = list(hmm.cut(classes, bounds))
+    assert sum(w.size for w, _ in windows) == bounds[-1]
+    assert all(((w[:, 0] == 0) == begins).all() for w, begins in windows)
+    assert sum(model.expected_counts(*w)[0].sum() for w in windows) == pytest.approx(3)
+
+
 def test_likelihood_counts_and_held_out_gain(spark, docs, nothing):
     scored = hmm.score(docs.select("doc_id", "text"), learn="doc_id % 7 != 2").collect()
     counts = Counter()
