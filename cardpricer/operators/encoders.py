@@ -24,15 +24,20 @@ SUMS = "chunk int, values array<double>, n long, loss_sum double"
 N_HASHED = 64
 
 
+def count_classes(row: np.ndarray, found: np.ndarray, n_rows: int, n_classes: int) -> np.ndarray:
+    return np.bincount(row * n_classes + found, minlength=n_rows * n_classes).reshape(n_rows, n_classes).astype(float)
+
+
 def count_terms(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
     """How often each domain term occurs."""
-    return np.stack([(ids == k).sum(axis=1) for k in range(len(MARKERS), FIRST_CORPUS_ID)], axis=1).astype(float)
+    row, place = np.nonzero((ids >= len(MARKERS)) & (ids < FIRST_CORPUS_ID))
+    return count_classes(row, ids[row, place] - len(MARKERS), len(ids), FIRST_CORPUS_ID - len(MARKERS))
 
 
 def count_hashed(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
     """How many tokens fall into each of 64 classes by the remainder of their id."""
-    real = ids >= len(MARKERS)
-    return np.stack([(real & (ids % N_HASHED == k)).sum(axis=1) for k in range(N_HASHED)], axis=1).astype(float)
+    row, place = np.nonzero(ids >= len(MARKERS))
+    return count_classes(row, ids[row, place] % N_HASHED, len(ids), N_HASHED)
 
 
 def vectors_of(batch: pd.DataFrame, encoder: Encoder) -> np.ndarray:
