@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from cardpricer.operators import alternatives
 from cardpricer.operators.alternatives import budget_alternatives, token_sets
 
 
@@ -51,3 +52,10 @@ def test_landed_cards_match_all_pairs(spark, small_dir):
     from cardpricer.plans.catalog import latest_printings
 
     check(latest_printings(spark, small_dir, "id", "oracle_id", "price_usd", "oracle_text").where(F.col("price_usd").isNotNull()))
+
+
+def test_parts_of_a_large_group_meet(spark, monkeypatch):
+    monkeypatch.setattr(alternatives, "PART_SETS", 8)
+    monkeypatch.setattr(alternatives, "ROWS_COMPARED", 3)
+    rows = [(k, k, float(k % 7), " ".join(f"word{j}" for j in range(12) if j != k % 11) + f" other{k // 11}") for k in range(60)]
+    assert len(check(spark.createDataFrame(rows, "id long, oracle_id long, price_usd float, oracle_text string"))) > 40
