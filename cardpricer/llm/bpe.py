@@ -33,7 +33,7 @@ from cardpricer.llm import arrow
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LAST = 0x10000  # added to the code point of a word's last symbol, which merges apart from the others
-KNOWN_CHUNKS = 350_000  # kept by a worker between batches
+KNOWN_CHUNKS, KNOWN_WORDS = 350_000, 200_000  # kept by a worker between batches
 
 
 class Codec:
@@ -63,6 +63,7 @@ class Codec:
         self.chunks = re.compile(f"[^{SPACE}]+").findall
         self.odd = re.compile("[\x1c-\x1f]").search  # str.split() would cut at these too
         self.known: dict[str, bytes] = {}
+        self.word = lru_cache(KNOWN_WORDS)(self.encode_word)
 
         texts = {k: token for token, k in model["vocab"].items()} | {k: x for x, k in self.special.items()}
         pieces = [(texts.get(k, "") + " ").encode() for k in range(max(texts) + 1)]
@@ -83,10 +84,13 @@ class Codec:
     def merge(self, symbols: str) -> list[str]:
         """Apply the merges by rank to a short run of symbols."""
         parts = list(symbols)
+        rank_of, never = self.ranks.get, len(self.ranks)
         while len(parts) > 1:
-            rank, k = min((self.ranks.get(pair, len(self.ranks)), k) for k, pair in enumerate(pairwise(parts)))
-            if rank == len(self.ranks):
+            ranks = [rank_of(pair, never) for pair in pairwise(parts)]
+            rank = min(ranks)
+            if rank == never:
                 break
+            k = ranks.index(rank)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
@@ -97,18 +101,19 @@ class Codec:
             size -= 1
         return symbols[at : at + size]
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> bytes:
         symbols = word[:-1] + chr(ord(word[-1]) + LAST) if self.suffix else word
         taken, at, dead = [""], 0, set()
         fits, shorter = self.compatible, self.shorter
         while True:
-            for _, token in self.entries.iter_long(symbols, at):  # the longest entries, as far as they fit
-                if not fits(taken[-1], token) or at + len(token) in dead:
+            last = taken[-1]
+            for end, token in self.entries.iter_long(symbols, at):  # the longest entries, as far as they fit
+                if not fits(last, token) or end + 1 in dead:
                     break
                 taken.append(token)
-                at += len(token)
+                last, at = token, end + 1
             else:
-                return [self.ids[x] for x in taken[1:]]
+                return array("i", [self.ids[x] for x in taken[1:]]).tobytes()
             token = shorter(token)
             while not (token and fits(taken[-1], token) and at + len(token) not in dead):
                 if not token:
@@ -121,22 +126,24 @@ class Codec:
 
     def learn(self, chunks: set[str]) -> dict[str, bytes]:
         """Encode distinct chunks of text without white space."""
-        learnt = {}
-        plain = [x for x in chunks if not self.special_pattern.search(x)]
+        plain = [x for x in chunks if not self.special_pattern.search(x)] if self.special else list(chunks)
         clean = self.normalize(" ".join(plain)).split(" ") if plain else []
-        once = cache(self.encode_word)
-        found = [once(x) if self.whole(x) else [] for x in clean]
-        mixed = [k for k, x in enumerate(clean) if not self.whole(x)]
+        word, whole = self.word, self.whole
+        found = [word(x) if whole(x) else None for x in clean]
+        mixed = [k for k, x in enumerate(found) if x is None]
         ends = np.cumsum([len(clean[k]) + 1 for k in mixed])
-        pieces = self.split(" ".join(clean[k] for k in mixed))
-        for (piece, _), k in zip(pieces, np.searchsorted(ends, [low for _, (low, _) in pieces], side="right"), strict=True):
-            found[mixed[k]] += once(piece)
-        learnt.update((x, array("i", ids).tobytes()) for x, ids in zip(plain, found, strict=True))
+        pieces = self.split(" ".join([clean[k] for k in mixed]))
+        parts = [[] for _ in mixed]
+        for (piece, _), k in zip(pieces, np.searchsorted(ends, [low for _, (low, _) in pieces], side="right").tolist(), strict=True):
+            parts[k].append(word(piece))
+        for k, part in zip(mixed, parts):
+            found[k] = b"".join(part)
+        learnt = dict(zip(plain, found, strict=True))
         for chunk in chunks.difference(plain):
             ids = []
             for part in filter(None, self.special_pattern.split(chunk)):
-                ids += [self.special[part]] if part in self.special else [i for piece, _ in self.split(self.normalize(part)) for i in self.encode_word(piece)]
-            learnt[chunk] = array("i", ids).tobytes()
+                ids += [array("i", [self.special[part]]).tobytes()] if part in self.special else [word(piece) for piece, _ in self.split(self.normalize(part))]
+            learnt[chunk] = b"".join(ids)
         return learnt
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

@@ -133,6 +133,16 @@ def test_tokens_equal_the_library(spark, docs, nothing):
     assert bpe.encode(nothing, TOKENIZER).count() == 0
 
 
+def test_words_of_earlier_texts_are_not_encoded_again():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        codec = bpe.Codec(file.read())
+    codec.encode(["stones and rivers , ."])
+    encoded = codec.word.cache_info().misses
+    ids = codec.encode(["Stones, rivers."])[0]
+    assert codec.word.cache_info().misses == encoded
+    assert np.frombuffer(ids, np.int32).tolist() == Tokenizer.from_file(TOKENIZER).encode("Stones, rivers.", add_special_tokens=False).ids
+
+
 def test_languages_follow_text_then_evidence(spark, nothing):
     draw = random.Random(4)
     sets = {"en": ["the", "house", "with", "which", "they"], "de": ["und", "nicht", "auch", "straße", "zwischen"]}
